@@ -17,10 +17,8 @@ from puddlecast.functions import parse as P
 from puddlecast.operators import pulls as PL
 
 
-def counting_pull_days(pulls: DataFrame, readings: DataFrame) -> DataFrame:
+def counting_pull_days(day_stats: DataFrame, checks: DataFrame) -> DataFrame:
     """Per (pull, measure, day) of a used unit: the counting readings' parts."""
-    day_stats = PL.pull_day_stats(readings)
-    checks = PL.pull_checks(pulls, day_stats)
     used = (checks.where(F.col("unit_ok"))
             .select("pull_id", "run_id", "station_id", "window_start", "window_end",
                     "unit_pulled_at"))
@@ -29,18 +27,24 @@ def counting_pull_days(pulls: DataFrame, readings: DataFrame) -> DataFrame:
             .where(F.col("day").between(F.col("window_start"), F.col("window_end"))))
 
 
-def unit_daily_totals(pulls: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per used unit and UTC day: run_id, station_id, date, rainfall_mm, pulled_at."""
-    days = counting_pull_days(pulls, readings)
+def totals_from(day_stats: DataFrame, checks: DataFrame) -> DataFrame:
+    """Unit daily totals from per-pull-day statistics and pull checks."""
+    days = counting_pull_days(day_stats, checks)
     return (days.groupBy("run_id", "station_id", F.col("day").alias("date"))
             .agg(*P.combine_exact_sum(), F.max("unit_pulled_at").alias("pulled_at"))
             .select("run_id", "station_id", "date",
                     P.exact_sum_result().alias("rainfall_mm"), "pulled_at"))
 
 
-def measure_day_totals(pulls: DataFrame, readings: DataFrame) -> DataFrame:
+def unit_daily_totals(pulls: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per used unit and UTC day: run_id, station_id, date, rainfall_mm, pulled_at."""
+    day_stats = PL.pull_day_stats(readings)
+    return totals_from(day_stats, PL.pull_checks(pulls, day_stats))
+
+
+def measure_day_totals(day_stats: DataFrame, checks: DataFrame) -> DataFrame:
     """Per (run_id, station_id, date, measure_id): the measure's counting sum."""
-    days = counting_pull_days(pulls, readings)
+    days = counting_pull_days(day_stats, checks)
     return (days.groupBy("run_id", "station_id", F.col("day").alias("date"), "measure_id")
             .agg(*P.combine_exact_sum())
             .select("run_id", "station_id", "date", "measure_id",

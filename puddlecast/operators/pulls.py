@@ -76,6 +76,8 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
                  F.count_if(F.col("malformed")).alias("bad_times"),
                  F.min(F.when(F.col("malformed"), F.col("date_time"))).alias("first_bad"),
                  F.count_if(valid).alias("valid"),
+                 F.count_if(F.col("ts").isNotNull()
+                            & (P.value_kind(F.col("value")) == "numeric")).alias("numeric_ok"),
                  F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts"),
                  *P.exact_sum_parts(F.col("value_d"), F.col("value_x"), valid)))
@@ -91,18 +93,21 @@ def pull_stats(day_stats: DataFrame) -> DataFrame:
                  F.max("last_ts").alias("last_time")))
 
 
-def pull_checks(pulls: DataFrame, day_stats: DataFrame) -> DataFrame:
+def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = None) -> DataFrame:
     """Every pull with its window, flags, first rejection reason and unit verdict.
 
     Flags: ``status_failed`` (http_status not 200), ``bad_mode``,
     ``truncated`` (landed rows reach item_limit), ``bad_time`` (a malformed
     time).  A unit (run_id, station_id) is used only if all its pulls pass;
     ``unit_ok`` says so and ``unit_pulled_at`` is the unit's latest request.
+    When ``usable`` names a boolean column (a response check), it replaces
+    the status check.
     """
     stats = pull_stats(day_stats)
     p = with_window(pulls).join(stats, "pull_id", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0))
-    status_failed = F.coalesce(F.col("http_status") != 200, F.lit(True))
+    status_ok = F.col(usable) if usable else (F.col("http_status") == 200)
+    status_failed = F.coalesce(~status_ok, F.lit(True))
     truncated = rows >= F.col("item_limit")
     bad_time = F.coalesce(F.col("bad_times"), F.lit(0)) > 0
     unit = Window.partitionBy("run_id", "station_id")
