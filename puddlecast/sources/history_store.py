@@ -24,7 +24,7 @@ MANIFEST_SCHEMA = "version bigint, path string, rows bigint, committed_at string
 
 
 class HistoryStore:
-    """Versions of the merged history under ``root``."""
+    """Published versions of a table (by default the merged history) under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,12 +67,13 @@ class HistoryStore:
         return 1 if rec is None else int(rec.version) + 1
 
     def write(self, history: DataFrame, version: int | None = None, note: str = "",
-              extra_columns: tuple[str, ...] = ()) -> int:
+              extra_columns: tuple[str, ...] = (), before_publish=None) -> int:
         """Write ``history`` as a new version and publish it; returns the version.
 
         Rows are stored with ``date`` as ``yyyy-MM-dd`` text and a
         ``written_at`` time, the layout of the stored history, so the
-        tolerant history reader reads every version.
+        tolerant history reader reads every version.  ``before_publish`` is
+        called with the version between the write and its publication.
         """
         if version is None:
             version = self.next_version()
@@ -90,17 +91,25 @@ class HistoryStore:
         (out.repartition("month").sortWithinPartitions("station_id", "date")
          .write.mode("overwrite").partitionBy("month").parquet(path))
         rows = self.spark.read.parquet(path).count()
+        if before_publish is not None:
+            before_publish(version)
+        self.publish(version, path, rows, note, written_at)
+        return version
+
+    def publish(self, version: int, path: str, rows: int, note: str = "",
+                at: datetime | None = None) -> None:
+        """Make a fully written folder the version ``version`` (one manifest record)."""
+        at = at or datetime.now(timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
-            [(version, path, rows, written_at.isoformat(), note)], MANIFEST_SCHEMA)
+            [(version, path, rows, at.isoformat(), note)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
-        return version
 
 
 def shortest_double_text(c: F.Column) -> F.Column:
     """The shortest decimal text that reads back to the same double; empty for null.
 
-    Spark's double-to-string cast already gives the shortest round-trip
-    digits; only its exponent form and the special values need rewriting.
+    Spark's double-to-string cast gives digits that read back to the same
+    double (``NaN`` and ``Infinity`` included).
     """
     return F.when(c.isNull(), F.lit("")).otherwise(c.cast("string"))
 
