@@ -19,32 +19,47 @@ MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
 # A decimal number: sign, digits, optional fraction, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# White space trimmed from both ends of a value text.
+WHITE_SPACE = " \t\n\r\f"
+
 # Exact decimal type used to total readings written as decimal text.
 EXACT_DECIMAL = "decimal(24,6)"
 
 
-def _wall_time(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
-    """Build a TIMESTAMP_NTZ from regex groups (year, month, day, h, m, s)."""
-    parts = [F.regexp_extract(text, pattern, g).try_cast("int") for g in order]
+def _ints(text: Column, spans: tuple[tuple[int, int], ...]) -> list[Column]:
+    return [F.substring(text, pos, length).try_cast("int") for pos, length in spans]
+
+
+def _make(parts: list[Column]) -> Column:
     year, month, day, hour, minute, second = parts
     made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     # make_timestamp rolls second 60 into the next minute; that is not a real time.
-    return F.when(text.rlike(pattern) & (second < 60), made)
+    return F.when(second < 60, made)
+
+
+# Positions (1-based start, length) of year, month, day, hour, minute, second
+# in a text that matched ISO_INSTANT; the pattern fixes every width.
+INSTANT_SPANS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
 
 def parse_instant(text: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ssZ`` to a UTC wall time; anything else gives null."""
-    return _wall_time(text, ISO_INSTANT, (1, 2, 3, 4, 5, 6))
+    """``yyyy-MM-ddTHH:mm:ssZ`` to a UTC wall time; anything else gives null.
+
+    One regular-expression test per row; the fields are then cut by position.
+    """
+    return F.when(text.rlike(ISO_INSTANT), _make(_ints(text, INSTANT_SPANS)))
 
 
-def is_malformed_instant(text: Column) -> Column:
+def is_malformed_instant(text: Column, parsed: Column | None = None) -> Column:
     """True for a non-null time text that is not a well-formed instant."""
-    return text.isNotNull() & parse_instant(text).isNull()
+    parsed = parse_instant(text) if parsed is None else parsed
+    return text.isNotNull() & parsed.isNull()
 
 
 def parse_observed(text: Column) -> Column:
     """``M/d/yyyy H:mm:ss`` (month, day, hour optionally padded) to a wall time."""
-    return _wall_time(text, MONTH_FIRST, (3, 1, 2, 4, 5, 6))
+    parts = [F.regexp_extract(text, MONTH_FIRST, g).try_cast("int") for g in (3, 1, 2, 4, 5, 6)]
+    return F.when(text.rlike(MONTH_FIRST), _make(parts))
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -52,9 +67,14 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without outer white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def value_kind(text: Column) -> Column:
     """Classify a value text: 'numeric', 'nan', 'bad' or 'missing'."""
-    t = F.trim(text)
+    t = trimmed(text)
     return (F.when(text.isNull(), F.lit("missing"))
             .when(t.rlike(DECIMAL_NUMBER), F.lit("numeric"))
             .when(F.lower(t) == "nan", F.lit("nan"))
@@ -63,14 +83,14 @@ def value_kind(text: Column) -> Column:
 
 def parse_value(text: Column) -> Column:
     """A reading's value text to DOUBLE: numbers, NaN for 'NaN', else null."""
-    t = F.trim(text)
+    t = trimmed(text)
     return (F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
             .when(F.lower(t) == "nan", F.lit(float("nan"))))
 
 
 def exact_value(text: Column) -> Column:
     """The value as an exact decimal when the text converts without loss."""
-    t = F.trim(text)
+    t = trimmed(text)
     dec = t.try_cast(EXACT_DECIMAL)
     dbl = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_NUMBER) & (dec.cast("double") == dbl), dec)

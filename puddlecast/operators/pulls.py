@@ -58,7 +58,8 @@ def parsed_readings(readings: DataFrame) -> DataFrame:
     """Landed readings with ``ts``, ``malformed``, ``value_d`` and ``value_x``."""
     return (readings
             .withColumn("ts", P.parse_instant(F.col("date_time")))
-            .withColumn("malformed", P.is_malformed_instant(F.col("date_time")))
+            .withColumn("malformed", P.is_malformed_instant(F.col("date_time"), F.col("ts")))
+            .withColumn("value_kind", P.value_kind(F.col("value")))
             .withColumn("value_d", P.parse_value(F.col("value")))
             .withColumn("value_x", P.exact_value(F.col("value"))))
 
@@ -77,7 +78,7 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("malformed"), F.col("date_time"))).alias("first_bad"),
                  F.count_if(valid).alias("valid"),
                  F.count_if(F.col("ts").isNotNull()
-                            & (P.value_kind(F.col("value")) == "numeric")).alias("numeric_ok"),
+                            & (F.col("value_kind") == "numeric")).alias("numeric_ok"),
                  F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts"),
                  *P.exact_sum_parts(F.col("value_d"), F.col("value_x"), valid)))

@@ -355,7 +355,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     day_stats = PL.pull_day_stats(t.gauge_readings)
     checks = PL.pull_checks(t.gauge_pulls, day_stats)
     counting = D.counting_pull_days(day_stats, checks)
-    totals = D.totals_from(day_stats, checks)
+    totals = D.unit_totals(t.gauge_pulls, day_stats)
     zero = F.lit(0).cast("bigint")
     names = ["rain_measures", "pulls", "accepted_pulls", "readings", "counting",
              "unit_days", "stored_days", "training_rows"]
@@ -497,9 +497,7 @@ def refresh_from_pages(spark: SparkSession, data_dir: str, store_root: str | Non
     pulls = t.gauge_pulls.join(responses, "pull_id")
     items = parsed.items.select("pull_id", "measure_id", "date_time",
                                 F.col("value_text").alias("value"), "reading_uri")
-    day_stats = PL.pull_day_stats(items)
-    checks = PL.pull_checks(pulls, day_stats, usable="usable")
-    totals = D.totals_from(day_stats, checks)
+    totals = D.unit_totals(pulls, PL.pull_day_stats(items), usable="usable")
     merged = H.upsert(load_history(spark, data_dir), totals)
     store = HS.HistoryStore(spark, store_root or scratch_path(spark, "history"))
     version = store.write(merged, note="refresh from raw responses")

@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, stored: DataFrame, pulls: DataFrame, readings:
     """
     day_stats = PL.pull_day_stats(readings)
     checks = PL.pull_checks(pulls, day_stats)
-    totals = D.totals_from(day_stats, checks)
+    totals = D.unit_totals(pulls, day_stats)
     if run_id is not None:
         totals = totals.where(F.col("run_id") == run_id)
     merged = H.upsert(stored, totals)

@@ -1,5 +1,5 @@
 WITH rd0 AS (
-  SELECT pull_id, measure_id, date_time, value, reading_uri, regexp_replace(value, '^\s+|\s+$', '', 'g') AS tval,
+  SELECT pull_id, measure_id, date_time, value, reading_uri, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS tval,
     CASE WHEN regexp_matches(date_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$') AND CAST(substr(date_time, 18, 2) AS INT) < 60
          THEN CAST(try_strptime(date_time, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) END AS ts
   FROM gauge_readings),

@@ -49,10 +49,10 @@ def json_number(v: Column) -> tuple[Column, Column]:
                  | kind.startswith("DECIMAL"))
     text = F.try_variant_get(v, "$", "string")
     is_text = kind == "STRING"
-    numeric_text = F.trim(text).rlike(P.DECIMAL_NUMBER)
+    numeric_text = P.trimmed(text).rlike(P.DECIMAL_NUMBER)
     dbl = (F.when(is_number, F.try_variant_get(v, "$", "double"))
-           .when(is_text & numeric_text, F.trim(text).try_cast("double")))
-    txt = F.when(is_number | (is_text & numeric_text), F.trim(text))
+           .when(is_text & numeric_text, P.trimmed(text).try_cast("double")))
+    txt = F.when(is_number | (is_text & numeric_text), P.trimmed(text))
     return dbl, txt
 
 

@@ -108,7 +108,7 @@ class RefreshStream:
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
         day_stats = (self._read_state("days", batch_id).join(done_pulls, "pull_id", "left_semi")
                      .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id"))
-        totals = D.totals_from(day_stats, PL.pull_checks(unit_pulls, day_stats))
+        totals = D.unit_totals(unit_pulls, day_stats)
 
         if self.emit_totals:
             (totals.write.mode("overwrite")
