@@ -22,12 +22,10 @@ DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # White space trimmed from both ends of a value text.
 WHITE_SPACE = " \t\n\r\f"
 
-# Exact decimal type used to total readings written as decimal text.
+# Exact decimal type of a reading's text, and its scale as a factor: totals
+# are summed exactly in integer millionths.
 EXACT_DECIMAL = "decimal(24,6)"
-
-
-def _ints(text: Column, spans: tuple[tuple[int, int], ...]) -> list[Column]:
-    return [F.substring(text, pos, length).try_cast("int") for pos, length in spans]
+EXACT_SCALE = 1_000_000
 
 
 def _make(parts: list[Column]) -> Column:
@@ -37,17 +35,14 @@ def _make(parts: list[Column]) -> Column:
     return F.when(second < 60, made)
 
 
-# Positions (1-based start, length) of year, month, day, hour, minute, second
-# in a text that matched ISO_INSTANT; the pattern fixes every width.
-INSTANT_SPANS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
-
-
 def parse_instant(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` to a UTC wall time; anything else gives null.
 
-    One regular-expression test per row; the fields are then cut by position.
+    One regular-expression test per row fixes the layout; the text without
+    its ``Z`` is then cast to TIMESTAMP_NTZ, which rejects impossible dates
+    and times (such as a 30 February, hour 24 or second 60).
     """
-    return F.when(text.rlike(ISO_INSTANT), _make(_ints(text, INSTANT_SPANS)))
+    return F.when(text.rlike(ISO_INSTANT), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def is_malformed_instant(text: Column, parsed: Column | None = None) -> Column:
@@ -89,23 +84,48 @@ def parse_value(text: Column) -> Column:
 
 
 def exact_value(text: Column) -> Column:
-    """The value as an exact decimal when the text converts without loss."""
+    """The value in exact millionths (BIGINT) when the text converts without loss."""
     t = trimmed(text)
     dec = t.try_cast(EXACT_DECIMAL)
     dbl = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_NUMBER) & (dec.cast("double") == dbl), dec)
+    scaled = (dec * F.lit(EXACT_SCALE)).try_cast("bigint")
+    return F.when(t.rlike(DECIMAL_NUMBER) & (dec.cast("double") == dbl), scaled)
+
+
+def with_parsed_value(df, text: str, prefix: str = "value"):
+    """Add ``<prefix>_kind``, ``<prefix>_d`` (DOUBLE) and ``<prefix>_x`` (exact millionths).
+
+    The trimmed text, its numeric test and its double are computed once per
+    row and shared by the three results.
+    """
+    t, num, dec = f"_{prefix}_t", f"_{prefix}_num", f"_{prefix}_dec"
+    nan = F.lower(F.col(t)) == "nan"
+    return (df.withColumn(t, trimmed(F.col(text)))
+            .withColumn(num, F.col(t).rlike(DECIMAL_NUMBER))
+            .withColumn(f"{prefix}_kind",
+                        F.when(F.col(text).isNull(), F.lit("missing"))
+                        .when(F.col(num), F.lit("numeric"))
+                        .when(nan, F.lit("nan")).otherwise(F.lit("bad")))
+            .withColumn(f"{prefix}_d", F.when(F.col(num), F.col(t).try_cast("double"))
+                        .when(nan, F.lit(float("nan"))))
+            .withColumn(dec, F.when(F.col(num), F.col(t).try_cast(EXACT_DECIMAL)))
+            .withColumn(f"{prefix}_x",
+                        F.when(F.col(dec).cast("double") == F.col(f"{prefix}_d"),
+                               (F.col(dec) * F.lit(EXACT_SCALE)).try_cast("bigint")))
+            .drop(t, num, dec))
 
 
 def exact_sum_parts(value: Column, exact: Column, counts: Column) -> list[Column]:
     """Aggregates whose combination gives an order-independent total.
 
     Only rows where ``counts`` holds take part.  Readings are decimal text, so
-    their sum is taken in decimal arithmetic and rounded once to double.  NaN
-    makes the total NaN.  If some value does not fit the decimal type the
-    double sum is used instead.
+    their sum is taken exactly, in integer millionths, and divided once; that
+    is the correctly rounded double of the exact decimal sum.  NaN makes the
+    total NaN.  If some value has more than six decimals, or the integer sum
+    overflows, the double sum is used instead.
     """
     return [
-        F.sum(F.when(counts, exact)).alias("_dec_sum"),
+        F.try_sum(F.when(counts, exact)).alias("_exact_sum"),
         F.sum(F.when(counts, value)).alias("_dbl_sum"),
         F.max(F.when(counts, F.isnan(value))).alias("_any_nan"),
         F.min(F.when(counts, exact.isNotNull())).alias("_all_exact"),
@@ -115,18 +135,19 @@ def exact_sum_parts(value: Column, exact: Column, counts: Column) -> list[Column
 def combine_exact_sum(prefix: str = "") -> list[Column]:
     """Re-aggregate the parts of :func:`exact_sum_parts` one level up."""
     return [
-        F.sum(f"{prefix}_dec_sum").alias("_dec_sum"),
+        F.try_sum(f"{prefix}_exact_sum").alias("_exact_sum"),
         F.sum(f"{prefix}_dbl_sum").alias("_dbl_sum"),
         F.max(f"{prefix}_any_nan").alias("_any_nan"),
-        F.min(f"{prefix}_all_exact").alias("_all_exact"),
+        F.min(F.col(f"{prefix}_all_exact") & F.col(f"{prefix}_exact_sum").isNotNull()).alias("_all_exact"),
     ]
 
 
 def exact_sum_result() -> Column:
-    """The total from the parts: NaN if any NaN, else the exact decimal sum."""
+    """The total from the parts: NaN if any NaN, else the exact sum."""
+    exact_ok = F.col("_all_exact") & F.col("_exact_sum").isNotNull()
     return (F.when(F.col("_any_nan"), F.lit(float("nan")))
-            .when(F.col("_all_exact"), F.col("_dec_sum").cast("double"))
+            .when(exact_ok, F.col("_exact_sum").cast("double") / F.lit(float(EXACT_SCALE)))
             .otherwise(F.col("_dbl_sum")))
 
 
-EXACT_PARTS = ["_dec_sum", "_dbl_sum", "_any_nan", "_all_exact"]
+EXACT_PARTS = ["_exact_sum", "_dbl_sum", "_any_nan", "_all_exact"]

@@ -68,20 +68,21 @@ def window_counts(pulls: DataFrame, day_stats: DataFrame) -> DataFrame:
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Per pull: items landed more than once, extra rows and disagreeing repeats."""
-    def differs(c: str):
-        col = F.col(c)
-        n = F.count(F.lit(1))
-        some_null = (F.count(col) > 0) & (F.count(col) < n)
-        return (F.min(col) != F.max(col)) | some_null
-    groups = (readings.groupBy("pull_id", "reading_uri")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   (differs("date_time") | differs("value")).alias("conflict"))
-              .where(F.col("n") >= 2))
-    return (groups.groupBy("pull_id")
+    """Per pull: items landed more than once, extra rows and disagreeing repeats.
+
+    Distinct (time, value) variants are counted per item with hash
+    aggregates on the texts themselves (null equal to null, exact
+    comparison), so no sort of the readings is needed.
+    """
+    variants = (readings.groupBy("pull_id", "reading_uri", "date_time", "value")
+                .agg(F.count(F.lit(1)).alias("n")))
+    items = (variants.groupBy("pull_id", "reading_uri")
+             .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
+             .where(F.col("n") >= 2))
+    return (items.groupBy("pull_id")
             .agg(F.count(F.lit(1)).alias("repeated_items"),
                  F.sum(F.col("n") - 1).alias("extra_rows"),
-                 F.count_if(F.coalesce(F.col("conflict"), F.lit(False))).alias("conflicting")))
+                 F.count_if(F.col("variants") > 1).alias("conflicting")))
 
 
 def truncated_pulls(checks: DataFrame) -> DataFrame:
@@ -198,13 +199,14 @@ def double_measure_days(measure_days: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id", "station_id", "date")
     unit = measure_days.withColumns({
         "_measures": F.count(F.lit(1)).over(w),
-        "_u_dec": F.sum("_dec_sum").over(w),
+        "_u_exact_sum": F.try_sum("_exact_sum").over(w),
         "_u_dbl": F.sum("_dbl_sum").over(w),
         "_u_nan": F.max("_any_nan").over(w),
-        "_u_exact": F.min("_all_exact").over(w),
+        "_u_exact": F.min(F.col("_all_exact") & F.col("_exact_sum").isNotNull()).over(w),
     })
     unit_mm = (F.when(F.col("_u_nan"), F.lit(float("nan")))
-               .when(F.col("_u_exact"), F.col("_u_dec").cast("double"))
+               .when(F.col("_u_exact") & F.col("_u_exact_sum").isNotNull(),
+                     F.col("_u_exact_sum").cast("double") / F.lit(float(P.EXACT_SCALE)))
                .otherwise(F.col("_u_dbl")))
     return (unit.where(F.col("_measures") >= 2)
             .select("run_id", "station_id", "date", "measure_id", "mm", unit_mm.alias("unit_mm")))

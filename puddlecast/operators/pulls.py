@@ -56,12 +56,10 @@ def with_window(pulls: DataFrame) -> DataFrame:
 
 def parsed_readings(readings: DataFrame) -> DataFrame:
     """Landed readings with ``ts``, ``malformed``, ``value_d`` and ``value_x``."""
-    return (readings
-            .withColumn("ts", P.parse_instant(F.col("date_time")))
-            .withColumn("malformed", P.is_malformed_instant(F.col("date_time"), F.col("ts")))
-            .withColumn("value_kind", P.value_kind(F.col("value")))
-            .withColumn("value_d", P.parse_value(F.col("value")))
-            .withColumn("value_x", P.exact_value(F.col("value"))))
+    timed = (readings
+             .withColumn("ts", P.parse_instant(F.col("date_time")))
+             .withColumn("malformed", P.is_malformed_instant(F.col("date_time"), F.col("ts"))))
+    return P.with_parsed_value(timed, "value")
 
 
 def pull_day_stats(readings: DataFrame) -> DataFrame:
@@ -75,7 +73,6 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
     return (r.groupBy("pull_id", "measure_id", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("malformed")).alias("bad_times"),
-                 F.min(F.when(F.col("malformed"), F.col("date_time"))).alias("first_bad"),
                  F.count_if(valid).alias("valid"),
                  F.count_if(F.col("ts").isNotNull()
                             & (F.col("value_kind") == "numeric")).alias("numeric_ok"),
@@ -85,16 +82,27 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
 
 
 def pull_stats(day_stats: DataFrame) -> DataFrame:
-    """Per pull: landed rows, malformed times, first bad text, time span."""
+    """Per pull: landed rows, malformed times and time span."""
     return (day_stats.groupBy("pull_id")
             .agg(F.sum("rows").alias("rows"),
                  F.sum("bad_times").alias("bad_times"),
-                 F.min("first_bad").alias("first_bad"),
                  F.min("first_ts").alias("first_time"),
                  F.max("last_ts").alias("last_time")))
 
 
-def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = None) -> DataFrame:
+def bad_time_examples(readings: DataFrame) -> DataFrame:
+    """Per pull with a malformed time: the first such text in text order.
+
+    Kept apart from :func:`pull_day_stats` so the readings aggregate keeps
+    fixed-width buffers (a hash aggregate); malformed rows are rare, so this
+    aggregates only a filtered few.
+    """
+    return (readings.where(P.is_malformed_instant(F.col("date_time")))
+            .groupBy("pull_id").agg(F.min("date_time").alias("first_bad")))
+
+
+def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = None,
+                examples: DataFrame | None = None) -> DataFrame:
     """Every pull with its window, flags, first rejection reason and unit verdict.
 
     Flags: ``status_failed`` (http_status not 200), ``bad_mode``,
@@ -102,10 +110,15 @@ def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = Non
     time).  A unit (run_id, station_id) is used only if all its pulls pass;
     ``unit_ok`` says so and ``unit_pulled_at`` is the unit's latest request.
     When ``usable`` names a boolean column (a response check), it replaces
-    the status check.
+    the status check.  ``examples`` (from :func:`bad_time_examples`) fills
+    the first malformed time of pulls rejected for it.
     """
     stats = pull_stats(day_stats)
     p = with_window(pulls).join(stats, "pull_id", "left")
+    if examples is not None:
+        p = p.join(examples, "pull_id", "left")
+    else:
+        p = p.withColumn("first_bad", F.lit(None).cast("string"))
     rows = F.coalesce(F.col("rows"), F.lit(0))
     status_ok = F.col(usable) if usable else (F.col("http_status") == 200)
     status_failed = F.coalesce(~status_ok, F.lit(True))

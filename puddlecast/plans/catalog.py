@@ -107,7 +107,8 @@ def current_condition_fixed(spark: SparkSession, data_dir: str,
 
 def _pull_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return PL.pull_checks(t.gauge_pulls, PL.pull_day_stats(t.gauge_readings))
+    return PL.pull_checks(t.gauge_pulls, PL.pull_day_stats(t.gauge_readings),
+                          examples=PL.bad_time_examples(t.gauge_readings))
 
 
 def refresh_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def refresh(spark: SparkSession, stored: DataFrame, pulls: DataFrame, readings:
     keep their stored days.
     """
     day_stats = PL.pull_day_stats(readings)
-    checks = PL.pull_checks(pulls, day_stats)
+    checks = PL.pull_checks(pulls, day_stats, examples=PL.bad_time_examples(readings))
     totals = D.unit_totals(pulls, day_stats)
     if run_id is not None:
         totals = totals.where(F.col("run_id") == run_id)

@@ -24,11 +24,16 @@ MANIFEST_SCHEMA = "version bigint, path string, rows bigint, committed_at string
 
 
 class HistoryStore:
-    """Published versions of a table (by default the merged history) under ``root``."""
+    """Published versions of a table (by default the merged history) under ``root``.
+
+    One writer per store: the published version ids are read from the
+    manifest once and then kept up to date by this object's own publishes.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._records = None
 
     @property
     def manifest_path(self) -> str:
@@ -43,21 +48,23 @@ class HistoryStore:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def latest(self):
-        """The newest published manifest record, or None."""
-        rows = self.manifest().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def records(self) -> dict:
+        """Published version id to its manifest record (read once, then kept)."""
+        if self._records is None:
+            self._records = {int(r.version): r for r in self.manifest().collect()}
+        return self._records
+
+    def latest(self, before: int | None = None):
+        """The newest published record (optionally below ``before``), or None."""
+        ids = [v for v in self.records() if before is None or v < before]
+        return self.records()[max(ids)] if ids else None
 
     def is_published(self, version: int) -> bool:
-        return not self.manifest().where(F.col("version") == version).isEmpty()
+        return version in self.records()
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """A published version (default: the newest), or None when there is none."""
-        if version is None:
-            rec = self.latest()
-        else:
-            recs = self.manifest().where(F.col("version") == version).limit(1).collect()
-            rec = recs[0] if recs else None
+        rec = self.latest() if version is None else self.records().get(version)
         if rec is None:
             return None
         return self.spark.read.parquet(rec.path)
@@ -90,19 +97,19 @@ class HistoryStore:
             F.date_format("date", "yyyy-MM").alias("month"))
         (out.repartition("month").sortWithinPartitions("station_id", "date")
          .write.mode("overwrite").partitionBy("month").parquet(path))
-        rows = self.spark.read.parquet(path).count()
         if before_publish is not None:
             before_publish(version)
-        self.publish(version, path, rows, note, written_at)
+        self.publish(version, path, None, note, written_at)
         return version
 
-    def publish(self, version: int, path: str, rows: int, note: str = "",
+    def publish(self, version: int, path: str, rows: int | None = None, note: str = "",
                 at: datetime | None = None) -> None:
         """Make a fully written folder the version ``version`` (one manifest record)."""
         at = at or datetime.now(timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
             [(version, path, rows, at.isoformat(), note)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
+        self.records()[version] = record.collect()[0]
 
 
 def shortest_double_text(c: F.Column) -> F.Column:

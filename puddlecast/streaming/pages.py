@@ -38,7 +38,7 @@ class PageStream:
 
 
 def run_page_stream(spark: SparkSession, landing: str, checkpoint: str, stream: PageStream,
-                    max_files_per_trigger: int = 4):
+                    max_files_per_trigger: int = 8):
     """Drain a landing folder of response files through ``stream``."""
     source = (spark.readStream.schema(ddl("api_responses"))
               .option("maxFilesPerTrigger", max_files_per_trigger)

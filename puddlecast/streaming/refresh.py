@@ -130,18 +130,15 @@ class RefreshStream:
             self._rescore(touched, merged_version, batch_id)
 
     def _previous_conditions(self, batch_id: int):
-        prev = self.conditions.manifest().where(F.col("version") < batch_id)
-        rec = prev.orderBy(F.col("version").desc()).limit(1).collect()
-        return rec[0] if rec else None
+        return self.conditions.latest(before=batch_id)
 
     def _previous_history(self, batch_id: int) -> DataFrame:
-        prev = self.history.manifest().where(F.col("version") < batch_id)
-        rec = prev.orderBy(F.col("version").desc()).limit(1).collect()
-        if not rec:
+        rec = self.history.latest(before=batch_id)
+        if rec is None:
             return self.stored.select("station_id", "date", "rainfall_mm",
                                       F.lit(None).cast("timestamp_ntz").alias("src_pulled_at"),
                                       F.lit(None).cast("bigint").alias("src_run_id"))
-        return read_version(self.spark.read.parquet(rec[0].path))
+        return read_version(self.spark.read.parquet(rec.path))
 
     def _rescore(self, touched: DataFrame, version: int, batch_id: int) -> None:
         history = read_version(self.history.read(version)).select("station_id", "date", "rainfall_mm")
@@ -156,8 +153,7 @@ class RefreshStream:
             current = kept.unionByName(current)
         path = self.conditions.version_path(batch_id)
         current.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self.conditions.publish(batch_id, path, rows, f"stream batch {batch_id}")
+        self.conditions.publish(batch_id, path, note=f"stream batch {batch_id}")
 
 
 def read_version(df: DataFrame) -> DataFrame:
@@ -184,7 +180,7 @@ def merge_with_source(previous: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def run_refresh_stream(spark: SparkSession, landing: str, checkpoint: str,
-                       stream: RefreshStream, max_files_per_trigger: int = 4):
+                       stream: RefreshStream, max_files_per_trigger: int = 8):
     """Drain the landing folder through ``stream`` (available-now trigger)."""
     source = (spark.readStream.schema(LANDED_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
