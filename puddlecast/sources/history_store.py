@@ -9,18 +9,36 @@ job read is never overwritten.  A version id can be chosen by the caller
 published id is never written again, which makes replays idempotent.
 
 Versions are partitioned by month, never by station, so date-bounded reads
-prune files while a station's days stay together in few files.
+prune files while a station's days stay together in few files.  A manifest
+record lists the month folders that make up its version.  A write that names
+the months it changes rewrites only those, and the new version takes every
+other month's folder from the version before it, so a daily refresh costs
+the months it touches, not the whole history.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-MANIFEST_SCHEMA = "version bigint, path string, rows bigint, committed_at string, note string"
+MANIFEST_SCHEMA = ("version bigint, path string, rows bigint, committed_at string, note string, "
+                   "parts array<string>, row_schema string")
+
+MONTH_FOLDER = re.compile(r"month=(\d{4}-\d{2})/?$")
+
+
+def month_of(folder: str) -> str:
+    """The ``yyyy-MM`` of a month folder path."""
+    m = MONTH_FOLDER.search(folder)
+    if m is None:
+        raise ValueError(f"not a month folder: {folder}")
+    return m.group(1)
 
 
 class HistoryStore:
@@ -62,30 +80,55 @@ class HistoryStore:
     def is_published(self, version: int) -> bool:
         return version in self.records()
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """A published version (default: the newest), or None when there is none."""
+    def read(self, version: int | None = None, months=None) -> DataFrame | None:
+        """A published version (default: the newest), or None when there is none.
+
+        With ``months`` (``yyyy-MM`` texts) only those months are read.
+        """
         rec = self.latest() if version is None else self.records().get(version)
         if rec is None:
             return None
-        return self.spark.read.parquet(rec.path)
+        if rec.parts is None:
+            df = self.spark.read.parquet(rec.path)
+            if months is not None:
+                df = df.where(F.col("month").isin(list(months)))
+            return df.drop("month")
+        parts = [p for p in rec.parts if months is None or month_of(p) in set(months)]
+        if not parts:
+            schema = StructType.fromJson(json.loads(rec.row_schema))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*parts)
+
+    def month_folders(self, version: int) -> dict[str, str]:
+        """Month to folder for a published version."""
+        rec = self.records()[version]
+        if rec.parts is not None:
+            return {month_of(p): p for p in rec.parts}
+        return _written_months(self.spark, rec.path)
 
     def next_version(self) -> int:
         rec = self.latest()
         return 1 if rec is None else int(rec.version) + 1
 
     def write(self, history: DataFrame, version: int | None = None, note: str = "",
-              extra_columns: tuple[str, ...] = (), before_publish=None) -> int:
+              extra_columns: tuple[str, ...] = (), before_publish=None,
+              months=None) -> int:
         """Write ``history`` as a new version and publish it; returns the version.
 
         Rows are stored with ``date`` as ``yyyy-MM-dd`` text and a
         ``written_at`` time, the layout of the stored history, so the
         tolerant history reader reads every version.  ``before_publish`` is
         called with the version between the write and its publication.
+
+        With ``months`` (``yyyy-MM`` texts), ``history`` holds the whole new
+        content of those months only: they are written, and every other
+        month is carried over from the newest version below this one.
         """
         if version is None:
             version = self.next_version()
         elif self.is_published(version):
             return version
+        previous = self.latest(before=version)
         path = self.version_path(version)
         written_at = datetime.now(timezone.utc).replace(tzinfo=None)
         out = history.select(
@@ -95,23 +138,52 @@ class HistoryStore:
             *extra_columns,
             F.lit(written_at).cast("timestamp_ntz").alias("written_at"),
             F.date_format("date", "yyyy-MM").alias("month"))
+        folders: dict[str, str] = {}
+        if months is not None and previous is not None:
+            months = set(months)
+            folders = {m: f for m, f in self.month_folders(int(previous.version)).items()
+                       if m not in months}
+            out = out.where(F.col("month").isin(sorted(months)))
         (out.repartition("month").sortWithinPartitions("station_id", "date")
          .write.mode("overwrite").partitionBy("month").parquet(path))
+        folders.update(_written_months(self.spark, path))
         if before_publish is not None:
             before_publish(version)
-        self.publish(version, path, None, note, written_at)
+        self.publish(version, path, None, note, written_at,
+                     parts=[folders[m] for m in sorted(folders)],
+                     row_schema=out.drop("month").schema)
         return version
 
     def publish(self, version: int, path: str, rows: int | None = None, note: str = "",
-                at: datetime | None = None) -> None:
-        """Make a fully written folder the version ``version`` (one manifest record)."""
+                at: datetime | None = None, parts: list[str] | None = None,
+                row_schema: StructType | None = None) -> None:
+        """Make a fully written folder the version ``version`` (one manifest record).
+
+        ``parts`` lists the month folders of the version and ``row_schema``
+        its row layout; without ``parts`` the version is every file under
+        ``path``.
+        """
         at = at or datetime.now(timezone.utc).replace(tzinfo=None)
+        schema_text = None if row_schema is None else row_schema.json()
         record = self.spark.createDataFrame(
-            [(version, path, rows, at.isoformat(), note)], MANIFEST_SCHEMA)
+            [(version, path, rows, at.isoformat(), note, parts, schema_text)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
         self.records()[version] = record.collect()[0]
 
 
+def _written_months(spark: SparkSession, path: str) -> dict[str, str]:
+    """Month to folder for the month folders of a written version folder.
+
+    Taken from the files Spark lists for the folder, so no data is read.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return {}
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    return {month_of(f): f for f in folders}
+
+
 def shortest_double_text(c: F.Column) -> F.Column:
     """The shortest decimal text that reads back to the same double; empty for null.
 

@@ -9,12 +9,14 @@ Each micro-batch, in ``foreachBatch``:
 
 1. reduces its pulls to per-(pull, measure, day) statistics and writes them
    to a state folder keyed by batch id (rewriting a replayed batch);
-2. finds the units whose last pull landed in this batch and totals them;
+2. finds the units whose last pull landed in this batch, totals them and
+   keeps the totals as that batch's state;
 3. merges those totals into the newest history version, the newest unit
    winning each station-day (rows remember their unit), and publishes the
-   result as version ``batch_id``;
-4. optionally appends the unit totals to a totals table and rescores only
-   the stations those units touched.
+   result as version ``batch_id``.  Only the months the totals touch are
+   read and rewritten; the version takes the other months' folders from
+   the version before it;
+4. with a model, rescores only the stations those units touched.
 
 A version is published only after it is fully written, and a published
 batch is never rewritten, so a restart from the checkpoint neither repeats
@@ -63,14 +65,13 @@ class RefreshStream:
     """The batch function of the streaming refresh and its outputs."""
 
     def __init__(self, spark: SparkSession, root: str, requests: DataFrame, stored: DataFrame,
-                 model: S.LinearModel | None = None, emit_totals: bool = False,
+                 model: S.LinearModel | None = None,
                  before_publish: Callable[[int], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.requests = requests.select("pull_id", "run_id", "station_id")
         self.stored = stored
         self.model = model
-        self.emit_totals = emit_totals
         self.before_publish = before_publish
         self.history = HS.HistoryStore(spark, f"{self.root}/history")
         self.conditions = HS.HistoryStore(spark, f"{self.root}/conditions")
@@ -108,20 +109,13 @@ class RefreshStream:
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
         day_stats = (self._read_state("days", batch_id).join(done_pulls, "pull_id", "left_semi")
                      .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id"))
-        totals = D.unit_totals(unit_pulls, day_stats)
-
-        if self.emit_totals:
-            (totals.write.mode("overwrite")
-             .parquet(f"{self.root}/totals/batch_id={batch_id}"))
+        self._write_state(D.unit_totals(unit_pulls, day_stats), "totals", batch_id)
+        totals = self._batch_state("totals", batch_id)
 
         if self.history.is_published(batch_id):
             merged_version = batch_id
         else:
-            merged = merge_with_source(self._previous_history(batch_id), totals)
-            merged_version = self.history.write(merged, version=batch_id,
-                                                note=f"stream batch {batch_id}",
-                                                extra_columns=SOURCE_COLUMNS,
-                                                before_publish=self.before_publish)
+            merged_version = self._merge(totals, batch_id)
         if self.model is not None and not self.conditions.is_published(batch_id):
             if self._previous_conditions(batch_id) is None:
                 touched = read_version(self.history.read(merged_version)).select("station_id").distinct()
@@ -129,16 +123,34 @@ class RefreshStream:
                 touched = totals.select("station_id").distinct()
             self._rescore(touched, merged_version, batch_id)
 
-    def _previous_conditions(self, batch_id: int):
-        return self.conditions.latest(before=batch_id)
+    def _merge(self, totals: DataFrame, batch_id: int) -> int:
+        """Publish version ``batch_id``: the previous one with ``totals`` merged in.
 
-    def _previous_history(self, batch_id: int) -> DataFrame:
+        Only the months the totals touch are read, merged and rewritten; the
+        store carries every other month over.  The first version starts from
+        the stored history, which is not in the store, so it is written whole.
+        """
         rec = self.history.latest(before=batch_id)
         if rec is None:
-            return self.stored.select("station_id", "date", "rainfall_mm",
-                                      F.lit(None).cast("timestamp_ntz").alias("src_pulled_at"),
-                                      F.lit(None).cast("bigint").alias("src_run_id"))
-        return read_version(self.spark.read.parquet(rec.path))
+            months = None
+            previous = self.stored.select(
+                "station_id", "date", "rainfall_mm",
+                F.lit(None).cast("timestamp_ntz").alias("src_pulled_at"),
+                F.lit(None).cast("bigint").alias("src_run_id"))
+        else:
+            month = F.date_format("date", "yyyy-MM")
+            months = [r[0] for r in totals.select(month).distinct().collect()]
+            previous = read_version(self.history.read(int(rec.version), months=months))
+        return self.history.write(merge_with_source(previous, totals), version=batch_id,
+                                  note=f"stream batch {batch_id}",
+                                  extra_columns=SOURCE_COLUMNS,
+                                  before_publish=self.before_publish, months=months)
+
+    def _batch_state(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/state/{name}/batch_id={batch_id}")
+
+    def _previous_conditions(self, batch_id: int):
+        return self.conditions.latest(before=batch_id)
 
     def _rescore(self, touched: DataFrame, version: int, batch_id: int) -> None:
         history = read_version(self.history.read(version)).select("station_id", "date", "rainfall_mm")
@@ -201,9 +213,9 @@ def final_history(stream: RefreshStream) -> DataFrame:
 
 
 def final_totals(spark: SparkSession, stream: RefreshStream) -> DataFrame:
-    """All unit totals the stream emitted, one row per unit and day."""
+    """All unit totals the stream computed, one row per unit and day."""
     try:
-        return (spark.read.parquet(f"{stream.root}/totals")
+        return (spark.read.parquet(f"{stream.root}/state/totals")
                 .select("run_id", "station_id", "date", "rainfall_mm", "pulled_at"))
     except AnalysisException:
         return spark.createDataFrame([], "run_id bigint, station_id string, date date, "
