@@ -24,6 +24,7 @@ from puddlecast.plans import jobs as J
 from puddlecast.session import scratch_path
 from puddlecast.sources import gauge_service as GS
 from puddlecast.sources import history_store as HS
+from puddlecast.sources import model_file as MF
 from puddlecast.sources import responses as RS
 from puddlecast.sources.tables import Tables
 
@@ -420,6 +421,14 @@ def predict_current_condition(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("station_id", "date", "prediction", "prediction_label", *FEATURE_COLUMNS))
 
 
+def score_newest_with_model_file(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Each station's newest day scored by an ONNX model file (one class per row)."""
+    model = MF.read_model_file(spark, model_path)
+    latest = latest_features(spark, data_dir)
+    return (MF.score_with_model_file(spark, latest, model)
+            .select("station_id", "date", "prediction", "prediction_label", *FEATURE_COLUMNS))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows where the saved-and-loaded model scores differently (none expected)."""
     path = scratch_path(spark, "model")

@@ -1,0 +1,248 @@
+"""Condition classifiers as ONNX model files: export, and scoring at scale.
+
+A :class:`LinearModel` is exported as a small ONNX graph that any ONNX
+runtime can run: float32 features ``[N, F]`` in, ``label`` (the class code)
+and ``probabilities`` out, with ties going to the lowest class code as in
+:func:`puddlecast.operators.scoring.predicted_class`.  The feature order and
+class codes travel in the file's metadata, so a scorer never has to guess
+them.
+
+Scoring reads a model file of any origin: float32 (or double) features into
+its first input, one class per row from its first output.  The file is read
+through Spark's ``binaryFile`` source, so it may sit on any storage the
+session reaches; its size is checked before it is shipped to executors as a
+broadcast.  Rows are scored in Arrow batches by ``mapInPandas`` with one
+runtime session per task; rows with a null feature get a null class and
+never reach the model.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from puddlecast.functions.labels import code_to_label
+from puddlecast.operators.features import FEATURES
+from puddlecast.operators.scoring import INTERCEPT, LinearModel
+
+# Largest model file accepted for scoring; it is broadcast to every executor.
+MAX_MODEL_BYTES = 64 << 20
+
+# Field numbers of the ONNX protobuf messages written here (public onnx.proto).
+MODEL_FIELDS = {"ir_version": 1, "producer_name": 2, "graph": 7, "opset_import": 8,
+                "metadata_props": 14}
+OPSET_FIELDS = {"domain": 1, "version": 2}
+GRAPH_FIELDS = {"node": 1, "name": 2, "initializer": 5, "input": 11, "output": 12}
+NODE_FIELDS = {"input": 1, "output": 2, "name": 3, "op_type": 4, "attribute": 5}
+ATTRIBUTE_FIELDS = {"name": 1, "i": 3, "type": 20}
+TENSOR_FIELDS = {"dims": 1, "data_type": 2, "name": 8, "raw_data": 9}
+VALUE_INFO_FIELDS = {"name": 1, "type": 2}
+TYPE_FIELDS = {"tensor_type": 1}
+TENSOR_TYPE_FIELDS = {"elem_type": 1, "shape": 2}
+SHAPE_FIELDS = {"dim": 1}
+DIMENSION_FIELDS = {"dim_value": 1, "dim_param": 2}
+ENTRY_FIELDS = {"key": 1, "value": 2}
+# ONNX element types (FLOAT, INT64), the INT attribute kind, and the format
+# versions written: IR version 8 with the default operator set 13.
+FLOAT, INT64 = 1, 7
+ATTRIBUTE_INT = 2
+IR_VERSION, OPSET_VERSION = 8, 13
+
+INPUT_NAME = "features"
+
+
+# ---------------------------------------------------------------- protobuf wire format
+def _varint(n: int) -> bytes:
+    n &= (1 << 64) - 1
+    out = bytearray()
+    while n > 0x7F:
+        out.append((n & 0x7F) | 0x80)
+        n >>= 7
+    out.append(n)
+    return bytes(out)
+
+
+def _int(field: int, n: int) -> bytes:
+    return _varint(field << 3) + _varint(n)
+
+
+def _bytes(field: int, data: bytes) -> bytes:
+    return _varint(field << 3 | 2) + _varint(len(data)) + data
+
+
+def _text(field: int, s: str) -> bytes:
+    return _bytes(field, s.encode("utf-8"))
+
+
+# ---------------------------------------------------------------- ONNX messages
+def _tensor(name: str, dims: list[int], elem_type: int, raw: bytes) -> bytes:
+    f = TENSOR_FIELDS
+    return (b"".join(_int(f["dims"], d) for d in dims) + _int(f["data_type"], elem_type)
+            + _text(f["name"], name) + _bytes(f["raw_data"], raw))
+
+
+def _value_info(name: str, elem_type: int, dims: list) -> bytes:
+    dim_msgs = b"".join(
+        _bytes(SHAPE_FIELDS["dim"],
+               _text(DIMENSION_FIELDS["dim_param"], d) if isinstance(d, str)
+               else _int(DIMENSION_FIELDS["dim_value"], d))
+        for d in dims)
+    tensor_type = (_int(TENSOR_TYPE_FIELDS["elem_type"], elem_type)
+                   + _bytes(TENSOR_TYPE_FIELDS["shape"], dim_msgs))
+    return (_text(VALUE_INFO_FIELDS["name"], name)
+            + _bytes(VALUE_INFO_FIELDS["type"], _bytes(TYPE_FIELDS["tensor_type"], tensor_type)))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], **int_attrs: int) -> bytes:
+    f = NODE_FIELDS
+    attrs = b"".join(
+        _bytes(f["attribute"], _text(ATTRIBUTE_FIELDS["name"], k) + _int(ATTRIBUTE_FIELDS["i"], v)
+               + _int(ATTRIBUTE_FIELDS["type"], ATTRIBUTE_INT))
+        for k, v in int_attrs.items())
+    return (b"".join(_text(f["input"], i) for i in inputs)
+            + b"".join(_text(f["output"], o) for o in outputs)
+            + _text(f["name"], f"{op.lower()}_{outputs[0]}") + _text(f["op_type"], op) + attrs)
+
+
+def linear_model_onnx(model: LinearModel) -> bytes:
+    """The bytes of an ONNX model that scores like ``model`` (in float32).
+
+    ``label = class_codes[argmax(features @ weights + intercepts)]``; ArgMax
+    keeps the first maximum, and classes are in ascending code order, so ties
+    go to the lowest code.
+    """
+    feats, classes = list(model.features), list(model.classes)
+    n_f, n_k = len(feats), len(classes)
+    weights = np.array([[model.weight(c, f) for c in classes] for f in feats],
+                       dtype="<f4").reshape(n_f, n_k)
+    intercepts = np.array([model.weight(c, INTERCEPT) for c in classes], dtype="<f4")
+    codes = np.array(classes, dtype="<i8")
+    g = GRAPH_FIELDS
+    graph = b"".join([
+        _bytes(g["node"], _node("MatMul", [INPUT_NAME, "weights"], ["linear"])),
+        _bytes(g["node"], _node("Add", ["linear", "intercepts"], ["scores"])),
+        _bytes(g["node"], _node("ArgMax", ["scores"], ["best"], axis=1, keepdims=0)),
+        _bytes(g["node"], _node("Gather", ["class_codes", "best"], ["label"], axis=0)),
+        _bytes(g["node"], _node("Softmax", ["scores"], ["probabilities"], axis=1)),
+        _text(g["name"], "linear_condition_classifier"),
+        _bytes(g["initializer"], _tensor("weights", [n_f, n_k], FLOAT, weights.tobytes())),
+        _bytes(g["initializer"], _tensor("intercepts", [n_k], FLOAT, intercepts.tobytes())),
+        _bytes(g["initializer"], _tensor("class_codes", [n_k], INT64, codes.tobytes())),
+        _bytes(g["input"], _value_info(INPUT_NAME, FLOAT, ["N", n_f])),
+        _bytes(g["output"], _value_info("label", INT64, ["N"])),
+        _bytes(g["output"], _value_info("probabilities", FLOAT, ["N", n_k])),
+    ])
+    meta = {"features": ",".join(feats), "class_codes": json.dumps(classes)}
+    m = MODEL_FIELDS
+    return b"".join([
+        _int(m["ir_version"], IR_VERSION),
+        _text(m["producer_name"], "puddlecast"),
+        _bytes(m["graph"], graph),
+        _bytes(m["opset_import"], _text(OPSET_FIELDS["domain"], "")
+               + _int(OPSET_FIELDS["version"], OPSET_VERSION)),
+        *(_bytes(m["metadata_props"], _text(ENTRY_FIELDS["key"], k) + _text(ENTRY_FIELDS["value"], v))
+          for k, v in meta.items()),
+    ])
+
+
+# ---------------------------------------------------------------- files
+def write_model_file(spark: SparkSession, data: bytes, path: str) -> str:
+    """Write model bytes as one file at ``path`` on the session's file systems.
+
+    Goes through the Hadoop file system of the path, so shared storage works
+    as well as a local folder.  An existing file is not replaced.
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path
+
+
+def export_onnx(spark: SparkSession, model: LinearModel, path: str) -> str:
+    """Export ``model`` as an ONNX file at ``path``; returns the path."""
+    return write_model_file(spark, linear_model_onnx(model), path)
+
+
+def read_model_file(spark: SparkSession, path: str, max_bytes: int = MAX_MODEL_BYTES) -> bytes:
+    """The bytes of the one model file at ``path``, after checking its size."""
+    files = spark.read.format("binaryFile").load(path)
+    found = files.select("path", "length").limit(2).collect()
+    if len(found) != 1:
+        raise ValueError(f"expected one model file at {path}, found {len(found)}")
+    if found[0].length > max_bytes:
+        raise ValueError(f"model file {found[0].path} is {found[0].length} bytes, "
+                         f"over the {max_bytes}-byte limit")
+    return bytes(files.select("content").first()[0])
+
+
+# ---------------------------------------------------------------- scoring
+def _session(model_bytes: bytes):
+    import onnxruntime as ort
+    return ort.InferenceSession(model_bytes, providers=["CPUExecutionProvider"])
+
+
+def model_features(model_bytes: bytes, default=FEATURES) -> tuple[str, ...]:
+    """The feature order a model file states, else ``default``."""
+    meta = _session(model_bytes).get_modelmeta().custom_metadata_map
+    if meta.get("features"):
+        return tuple(meta["features"].split(","))
+    return tuple(default)
+
+
+def score_with_model_file(spark: SparkSession, features: DataFrame, model_bytes: bytes,
+                          feature_order=None) -> DataFrame:
+    """Add ``prediction`` and ``prediction_label`` by running an ONNX model file.
+
+    The features go in, in the order the file states (or ``feature_order``,
+    or the five default features), and the class comes from the model's
+    first output.  A row with a null feature gets a null class.
+    """
+    session = _session(model_bytes)
+    order = tuple(feature_order) if feature_order else model_features(model_bytes)
+    first_in, first_out = session.get_inputs()[0], session.get_outputs()[0]
+    width = first_in.shape[-1] if first_in.shape else None
+    if isinstance(width, int) and width != len(order):
+        raise ValueError(f"the model takes {width} features but {len(order)} were named")
+    missing = [f for f in order if f not in features.columns]
+    if missing:
+        raise ValueError(f"features missing from the input: {missing}")
+    in_type = np.float64 if first_in.type == "tensor(double)" else np.float32
+    shipped = spark.sparkContext.broadcast(model_bytes)
+    in_name, out_name, cols = first_in.name, first_out.name, list(order)
+
+    def run(batches):
+        model = _session(shipped.value)
+        for pdf in batches:
+            complete = pdf.pop("_complete").to_numpy(dtype=bool)
+            pred = np.zeros(len(pdf), dtype=np.int64)
+            if complete.any():
+                x = pdf.loc[complete, cols].to_numpy(dtype=np.float64).astype(in_type)
+                out = model.run([out_name], {in_name: x})[0]
+                pred[complete] = np.asarray(out).reshape(len(x), -1)[:, 0]
+            pdf["prediction"] = pd.array(np.where(complete, pred, 0), dtype="Int32")
+            pdf.loc[~complete, "prediction"] = pd.NA
+            yield pdf
+
+    complete = F.lit(True)
+    for f in cols:
+        complete = complete & F.col(f).isNotNull()
+    src = features.withColumn("_complete", complete)
+    out_schema = StructType([*features.schema.fields,
+                             StructField("prediction", IntegerType(), True)])
+    return (src.mapInPandas(run, out_schema)
+            .withColumn("prediction_label", code_to_label(F.col("prediction"))))
+
+
+__all__ = ["linear_model_onnx", "export_onnx", "write_model_file", "read_model_file",
+           "model_features", "score_with_model_file", "MAX_MODEL_BYTES"]

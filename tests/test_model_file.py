@@ -1,0 +1,85 @@
+"""ONNX export and model-file scoring against the expression scorer."""
+
+from __future__ import annotations
+
+import pytest
+
+from puddlecast.operators import scoring as S
+from puddlecast.operators.features import FEATURES
+from puddlecast.sources import model_file as MF
+
+WEIGHTS = [(0, "intercept", 1.0), (0, "rain_1d", -0.5), (0, "rain_7d", 0.01),
+           (1, "intercept", 0.0), (1, "rain_1d", 0.2), (1, "rain_3d", 0.1),
+           (2, "intercept", -1.0), (2, "rain_3d", 0.3), (2, "rain_7d", 0.05)]
+SCHEMA = "station_id string, " + ", ".join(f"{f} double" for f in FEATURES)
+
+
+def feature_rows(spark):
+    # Built rows: ordinary days, a wet spell, negative and huge values, and
+    # rows with a null in a used feature and in an unused one.
+    rows = [
+        ("s1", 0.0, 0.0, 0.0, 0.0, 0.0),
+        ("s2", 10.0, 12.0, 12.0, 15.0, 20.0),
+        ("s3", 0.0, 1.0, 20.0, 25.0, 30.0),
+        ("s4", 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("s5", -3.0, 0.0, -7.0, 0.0, -40.0),
+        ("s6", 1e6, 0.0, 1e5, 0.0, 0.0),
+        ("s7", None, 1.0, 2.0, 3.0, 4.0),
+        ("s8", 2.0, None, 3.0, 4.0, 5.0),
+        ("s9", 0.5, 0.5, None, 0.5, 0.5),
+    ]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def by_station(df):
+    return {r.station_id: (r.prediction, r.prediction_label)
+            for r in df.select("station_id", "prediction", "prediction_label").collect()}
+
+
+def test_exported_file_scores_like_the_expressions(spark, tmp_path):
+    model = S.model_from_rows(WEIGHTS)
+    path = MF.export_onnx(spark, model, str(tmp_path / "condition.onnx"))
+    data = MF.read_model_file(spark, path)
+    assert data == MF.linear_model_onnx(model)
+    assert MF.model_features(data) == model.features
+
+    feats = feature_rows(spark).repartition(3)
+    got = by_station(MF.score_with_model_file(spark, feats, data))
+    want = by_station(S.score(feats, model))
+    assert got == want
+    # s8 lacks only rain_2d, which the model does not use; s7 and s9 lack used ones.
+    assert got["s7"] == (None, None) and got["s9"] == (None, None)
+    assert got["s8"][0] is not None
+
+
+def test_ties_go_to_the_lowest_class(spark):
+    model = S.model_from_rows([(0, "intercept", 0.0), (1, "intercept", 2.0),
+                               (2, "intercept", 2.0), (2, "rain_1d", 1.0)])
+    feats = spark.createDataFrame([("a", 0.0, 0.0, 0.0, 0.0, 0.0), ("b", 1.0, 0.0, 0.0, 0.0, 0.0)],
+                                  SCHEMA)
+    got = by_station(MF.score_with_model_file(spark, feats, MF.linear_model_onnx(model)))
+    assert got == {"a": (1, "Some puddles"), "b": (2, "Lots puddles")}
+
+
+def test_binary_model_and_empty_input(spark):
+    model = S.model_from_rows([(0, "intercept", 0.0), (2, "intercept", -1.0), (2, "rain_5d", 0.5)])
+    data = MF.linear_model_onnx(model)
+    feats = spark.createDataFrame([("a", 0.0, 0.0, 0.0, 1.0, 0.0), ("b", 0.0, 0.0, 0.0, 3.0, 0.0)],
+                                  SCHEMA)
+    assert by_station(MF.score_with_model_file(spark, feats, data)) == {
+        "a": (0, "Dry"), "b": (2, "Lots puddles")}
+    empty = spark.createDataFrame([], SCHEMA)
+    assert MF.score_with_model_file(spark, empty, data).count() == 0
+
+
+def test_file_checks(spark, tmp_path):
+    model = S.model_from_rows(WEIGHTS)
+    path = MF.export_onnx(spark, model, str(tmp_path / "m.onnx"))
+    with pytest.raises(ValueError, match="limit"):
+        MF.read_model_file(spark, path, max_bytes=16)
+    with pytest.raises(ValueError, match="takes 3 features"):
+        MF.score_with_model_file(spark, feature_rows(spark), MF.read_model_file(spark, path),
+                                 feature_order=("rain_1d", "rain_3d"))
+    with pytest.raises(ValueError, match="missing"):
+        MF.score_with_model_file(spark, feature_rows(spark).drop("rain_7d"),
+                                 MF.read_model_file(spark, path))
