@@ -8,9 +8,13 @@ without items lands as one row with ``item`` false).  A static request plan
 Each micro-batch, in ``foreachBatch``:
 
 1. reduces its pulls to per-(pull, measure, day) statistics and writes them
-   to a state folder keyed by batch id (rewriting a replayed batch);
+   to a state folder keyed by batch id (rewriting a replayed batch), rows
+   sorted by run, with a small index of the runs each batch holds;
 2. finds the units whose last pull landed in this batch, totals them and
-   keeps the totals as that batch's state;
+   keeps the totals as that batch's state.  Only units with a pull in the
+   batch can complete in it, so the request plan and the state are read for
+   the batch's runs only, from the batches the index names: a batch costs
+   its own runs, not the stream's whole past;
 3. merges those totals into the newest history version, the newest unit
    winning each station-day (rows remember their unit), and publishes the
    result as version ``batch_id``.  Only the months the totals touch are
@@ -47,6 +51,10 @@ LANDED_SCHEMA = ", ".join(
 
 SOURCE_COLUMNS = ("src_pulled_at", "src_run_id")
 
+# Most run ids or batch ids a micro-batch lists as a filter for its state
+# reads; beyond it the reads fall back to a semi-join or to every batch.
+MAX_LISTED = 4096
+
 
 def landed_rows(pulls: DataFrame, readings: DataFrame) -> DataFrame:
     """Pulls and their items in the landing layout (one marker row for empty pulls)."""
@@ -77,26 +85,71 @@ class RefreshStream:
         self.conditions = HS.HistoryStore(spark, f"{self.root}/conditions")
 
     # ---- state
-    def _read_state(self, name: str, upto: int) -> DataFrame:
-        return (self.spark.read.parquet(f"{self.root}/state/{name}")
-                .where(F.col("batch_id") <= upto))
+    def _read_state(self, name: str, upto: int, runs, batches) -> DataFrame:
+        """State rows for the refresh runs ``runs``, from the batches ``batches``.
 
-    def _write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}"))
+        ``runs`` is a list of run ids (pushed to the Parquet scan) or a
+        DataFrame of them (a semi-join); ``batches`` lists the batch folders
+        to read, or is None for every batch up to ``upto``.
+        """
+        df = (self.spark.read.parquet(f"{self.root}/state/{name}")
+              .where(F.col("batch_id") <= upto))
+        if batches is not None:
+            df = df.where(F.col("batch_id").isin(batches))
+        if isinstance(runs, list):
+            return df.where(F.col("run_id").isin(runs))
+        return df.join(runs, "run_id", "left_semi")
+
+    def _write_state(self, df: DataFrame, name: str, batch_id: int, by_run: bool = False) -> None:
+        df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if by_run:
+            # Rows of a run sit together, so Parquet statistics let reads
+            # for other runs skip them.
+            df = df.sortWithinPartitions("run_id")
+        df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}")
+
+    @staticmethod
+    def _batch_runs(pulls: DataFrame):
+        """The batch's run ids as a list, or as a DataFrame when there are too many."""
+        runs = pulls.select("run_id").distinct()
+        ids = [int(r[0]) for r in runs.limit(MAX_LISTED + 1).collect()]
+        return ids if len(ids) <= MAX_LISTED else runs
+
+    def _state_batches(self, runs, upto: int) -> list[int] | None:
+        """The batches whose state holds any of ``runs`` (None when too many to list)."""
+        index = self._read_state("runs", upto, runs, None)
+        ids = [int(r[0]) for r in
+               index.select("batch_id").distinct().limit(MAX_LISTED + 1).collect()]
+        return ids if len(ids) <= MAX_LISTED else None
 
     # ---- one micro-batch
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         pulls = batch.select(*PULL_COLUMNS).dropDuplicates(["pull_id"])
         readings = batch.where(F.col("item")).select("pull_id", "measure_id", "date_time",
                                                      "value", "reading_uri")
-        self._write_state(pulls, "pulls", batch_id)
-        self._write_state(PL.pull_day_stats(readings), "days", batch_id)
-
-        landed = (self._read_state("pulls", batch_id)
+        self._write_state(pulls, "pulls", batch_id, by_run=True)
+        day_stats = PL.pull_day_stats(readings).join(pulls.select("pull_id", "run_id"), "pull_id")
+        self._write_state(day_stats, "days", batch_id, by_run=True)
+        self._write_state(pulls.select("run_id").distinct().coalesce(1), "runs", batch_id)
+
+        # Only units with a pull in this batch can complete in it, so every
+        # read below is limited to this batch's runs and to the batches that
+        # hold state for them.
+        runs = self._batch_runs(pulls)
+        batches = self._state_batches(runs, batch_id)
+        requests = (self.requests.where(F.col("run_id").isin(runs)) if isinstance(runs, list)
+                    else self.requests.join(runs, "run_id", "left_semi"))
+        landed = (self._read_state("pulls", batch_id, runs, batches)
                   .groupBy("pull_id").agg(F.min("batch_id").alias("first_batch")))
-        plan = self.requests.join(landed, "pull_id", "left")
+        plan = requests.join(landed, "pull_id", "left")
         units = (plan.groupBy("run_id", "station_id")
                  .agg(F.count(F.lit(1)).alias("expected"),
                       F.count("first_batch").alias("landed"),
@@ -104,11 +157,11 @@ class RefreshStream:
                  .where((F.col("expected") == F.col("landed"))
                         & (F.col("done_batch") == batch_id))
                  .select("run_id", "station_id"))
-        done_pulls = self.requests.join(units, ["run_id", "station_id"], "left_semi").select("pull_id")
-        unit_pulls = (self._read_state("pulls", batch_id).join(done_pulls, "pull_id", "left_semi")
+        done_pulls = requests.join(units, ["run_id", "station_id"], "left_semi").select("pull_id")
+        unit_pulls = (self._read_state("pulls", batch_id, runs, batches).join(done_pulls, "pull_id", "left_semi")
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
-        day_stats = (self._read_state("days", batch_id).join(done_pulls, "pull_id", "left_semi")
-                     .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id"))
+        day_stats = (self._read_state("days", batch_id, runs, batches).join(done_pulls, "pull_id", "left_semi")
+                     .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id", "run_id"))
         self._write_state(D.unit_totals(unit_pulls, day_stats), "totals", batch_id)
         totals = self._batch_state("totals", batch_id)
 
