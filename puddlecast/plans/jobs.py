@@ -30,23 +30,42 @@ class RefreshResult:
     version: int
 
 
-def refresh(spark: SparkSession, stored: DataFrame, pulls: DataFrame, readings: DataFrame,
+def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, readings: DataFrame,
             store: HS.HistoryStore, run_id: int | None = None) -> RefreshResult:
     """Merge landed runs into the stored history and publish a new version.
 
     With ``run_id`` only that run is applied; otherwise every run is, the
     newest unit winning each station-day.  Stations whose pulls are rejected
     keep their stored days.
+
+    With ``stored`` None the base is the store's newest version, and only
+    the months the totals touch are read, merged and rewritten; the new
+    version takes every other month from the one before it, so a daily
+    refresh costs the months it touches, not the whole history.
     """
     day_stats = PL.pull_day_stats(readings)
     checks = PL.pull_checks(pulls, day_stats, examples=PL.bad_time_examples(readings))
     totals = D.unit_totals(pulls, day_stats)
     if run_id is not None:
         totals = totals.where(F.col("run_id") == run_id)
+    note = f"refresh run={run_id if run_id is not None else 'all'}"
+    months, before = None, stored
+    if stored is None:
+        previous = store.latest()
+        if previous is None:
+            raise ValueError("the store has no version to refresh; pass the stored history")
+        # Totals are one row per unit-day; checkpointing them keeps the
+        # readings from being scanned twice (months, then the merge).
+        totals = totals.checkpoint()
+        month = F.date_format("date", "yyyy-MM")
+        months = [r[0] for r in totals.select(month).distinct().collect()]
+        stored = H.conform_history(store.read(int(previous.version), months=months)).rows
+        # The change counts cover whole stations, so they see every month.
+        before = H.conform_history(store.read(int(previous.version))).rows
     merged = H.upsert(stored, totals)
-    version = store.write(merged, note=f"refresh run={run_id if run_id is not None else 'all'}")
+    version = store.write(merged, note=note, months=months)
     published = H.conform_history(store.read(version)).rows
-    changes = H.upsert_changes(stored, D.keep_last_unit(totals))
+    changes = H.upsert_changes(before, D.keep_last_unit(totals))
     return RefreshResult(published, changes, PL.rejected_pulls(checks), version)
 
 

@@ -64,3 +64,30 @@ def test_a_fresh_store_object_sees_published_parts(spark, tmp_path):
                 months=["2025-11"])
     again = HS.HistoryStore(spark, root)
     assert rows_of(again.read()) == [("a", date(2025, 10, 1), 1.0), ("a", date(2025, 11, 1), 2.0)]
+
+
+def test_incremental_refresh_equals_a_whole_refresh(spark, sf001, tmp_path):
+    from puddlecast.plans import catalog
+    from puddlecast.plans import jobs as J
+    from puddlecast.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    stored = catalog.load_history(spark, sf001)
+    run = catalog.newest_run(spark, sf001)
+
+    whole = J.refresh(spark, stored, t.gauge_pulls, t.gauge_readings,
+                      HS.HistoryStore(spark, str(tmp_path / "whole")), run)
+
+    store = HS.HistoryStore(spark, str(tmp_path / "months"))
+    v1 = store.write(stored)
+    inc = J.refresh(spark, None, t.gauge_pulls, t.gauge_readings, store, run)
+    assert rows_of(inc.merged) == rows_of(whole.merged)
+    assert sorted(inc.changes.collect()) == sorted(whole.changes.collect())
+
+    # Only the months the run touched were written again.
+    touched = {r[0] for r in whole.merged.exceptAll(stored.select(*whole.merged.columns))
+               .select(F.date_format("date", "yyyy-MM")).distinct().collect()}
+    before, after = store.month_folders(v1), store.month_folders(inc.version)
+    assert set(after) >= set(before)
+    kept = {m for m in before if after[m] == before[m]}
+    assert kept and not (kept & touched)
