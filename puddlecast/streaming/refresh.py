@@ -90,12 +90,18 @@ class RefreshStream:
 
         ``runs`` is a list of run ids (pushed to the Parquet scan) or a
         DataFrame of them (a semi-join); ``batches`` lists the batch folders
-        to read, or is None for every batch up to ``upto``.
+        to read, or is None for every batch up to ``upto``.  Listed batch
+        folders are read by path, so only they are listed, however many
+        batches the stream has written.
         """
-        df = (self.spark.read.parquet(f"{self.root}/state/{name}")
-              .where(F.col("batch_id") <= upto))
-        if batches is not None:
-            df = df.where(F.col("batch_id").isin(batches))
+        base = f"{self.root}/state/{name}"
+        if batches:
+            paths = [f"{base}/batch_id={b}" for b in sorted(set(batches)) if b <= upto]
+            df = self.spark.read.option("basePath", base).parquet(*paths)
+        else:
+            df = self.spark.read.parquet(base).where(F.col("batch_id") <= upto)
+            if batches is not None:
+                df = df.where(F.lit(False))
         if isinstance(runs, list):
             return df.where(F.col("run_id").isin(runs))
         return df.join(runs, "run_id", "left_semi")
