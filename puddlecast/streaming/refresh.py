@@ -9,7 +9,8 @@ Each micro-batch, in ``foreachBatch``:
 
 1. reduces its pulls to per-(pull, measure, day) statistics and writes them
    to a state folder keyed by batch id (rewriting a replayed batch), rows
-   sorted by run, with a small index of the runs each batch holds;
+   sorted by run, with a small index of the runs each batch holds (every
+   ``compact_every`` batches the index so far is compacted into one file);
 2. finds the units whose last pull landed in this batch, totals them and
    keeps the totals as that batch's state.  Only units with a pull in the
    batch can complete in it, so the request plan and the state are read for
@@ -54,6 +55,8 @@ SOURCE_COLUMNS = ("src_pulled_at", "src_run_id")
 # Most run ids or batch ids a micro-batch lists as a filter for its state
 # reads; beyond it the reads fall back to a semi-join or to every batch.
 MAX_LISTED = 4096
+# Batches between compactions of the run index into one file.
+COMPACT_EVERY = 64
 
 
 def landed_rows(pulls: DataFrame, readings: DataFrame) -> DataFrame:
@@ -74,8 +77,10 @@ class RefreshStream:
 
     def __init__(self, spark: SparkSession, root: str, requests: DataFrame, stored: DataFrame,
                  model: S.LinearModel | None = None,
-                 before_publish: Callable[[int], None] | None = None):
+                 before_publish: Callable[[int], None] | None = None,
+                 compact_every: int = COMPACT_EVERY):
         self.spark = spark
+        self.compact_every = compact_every
         self.root = root.rstrip("/")
         self.requests = requests.select("pull_id", "run_id", "station_id")
         self.stored = stored
@@ -83,6 +88,8 @@ class RefreshStream:
         self.before_publish = before_publish
         self.history = HS.HistoryStore(spark, f"{self.root}/history")
         self.conditions = HS.HistoryStore(spark, f"{self.root}/conditions")
+        # Compacted run indexes, published by the last batch each covers.
+        self.run_index = HS.HistoryStore(spark, f"{self.root}/state/run_index")
 
     # ---- state
     def _read_state(self, name: str, upto: int, runs, batches) -> DataFrame:
@@ -121,9 +128,41 @@ class RefreshStream:
         ids = [int(r[0]) for r in runs.limit(MAX_LISTED + 1).collect()]
         return ids if len(ids) <= MAX_LISTED else runs
 
+    def _run_index(self, upto: int) -> DataFrame:
+        """``(run_id, batch_id)`` for every batch up to ``upto``.
+
+        The newest compacted index covering at most ``upto`` is one file; the
+        batches after it are read by path, so the listing stays short.
+        """
+        base = f"{self.root}/state/runs"
+        rec = self.run_index.latest(before=upto + 1)
+        if rec is None:
+            return (self.spark.read.parquet(base).where(F.col("batch_id") <= upto)
+                    .select("run_id", "batch_id"))
+        compacted = self.spark.read.parquet(rec.path).select("run_id", "batch_id")
+        since = range(int(rec.version) + 1, upto + 1)
+        if not since:
+            return compacted
+        recent = (self.spark.read.option("basePath", base)
+                  .parquet(*[f"{base}/batch_id={b}" for b in since])
+                  .select("run_id", "batch_id"))
+        return compacted.unionByName(recent)
+
+    def _compact_run_index(self, batch_id: int) -> None:
+        """Every ``compact_every`` batches, write the run index up to here as one file."""
+        if (batch_id + 1) % self.compact_every or self.run_index.is_published(batch_id):
+            return
+        path = f"{self.root}/state/run_index/upto={batch_id}"
+        # One file sorted by run: Parquet statistics skip other runs' rows.
+        (self._run_index(batch_id).repartition(1).sortWithinPartitions("run_id")
+         .write.mode("overwrite").parquet(path))
+        self.run_index.publish(batch_id, path, note=f"run index to batch {batch_id}")
+
     def _state_batches(self, runs, upto: int) -> list[int] | None:
         """The batches whose state holds any of ``runs`` (None when too many to list)."""
-        index = self._read_state("runs", upto, runs, None)
+        index = self._run_index(upto)
+        index = (index.where(F.col("run_id").isin(runs)) if isinstance(runs, list)
+                 else index.join(runs, "run_id", "left_semi"))
         ids = [int(r[0]) for r in
                index.select("batch_id").distinct().limit(MAX_LISTED + 1).collect()]
         return ids if len(ids) <= MAX_LISTED else None
@@ -145,6 +184,7 @@ class RefreshStream:
         day_stats = PL.pull_day_stats(readings).join(pulls.select("pull_id", "run_id"), "pull_id")
         self._write_state(day_stats, "days", batch_id, by_run=True)
         self._write_state(pulls.select("run_id").distinct().coalesce(1), "runs", batch_id)
+        self._compact_run_index(batch_id)
 
         # Only units with a pull in this batch can complete in it, so every
         # read below is limited to this batch's runs and to the batches that
