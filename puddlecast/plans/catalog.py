@@ -352,9 +352,15 @@ def observation_confusion_fixed(spark: SparkSession, data_dir: str,
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station, what each refresh stage handled."""
+    """Per station, what each refresh stage handled.
+
+    The checks, the counting days and the unit totals all come from the
+    per-pull-day statistics, each needing other columns of them, so Spark
+    could not share one scan.  The statistics (far smaller than the readings)
+    are checkpointed once, and the readings are scanned once.
+    """
     t = Tables(spark, data_dir)
-    day_stats = PL.pull_day_stats(t.gauge_readings)
+    day_stats = PL.pull_day_stats(t.gauge_readings).checkpoint()
     checks = PL.pull_checks(t.gauge_pulls, day_stats)
     counting = D.counting_pull_days(day_stats, checks)
     totals = D.unit_totals(t.gauge_pulls, day_stats)
