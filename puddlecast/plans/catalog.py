@@ -282,9 +282,14 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_measure_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit-days summed over several rainfall measures, with each share."""
+    """Unit-days summed over several rainfall measures, with each share.
+
+    The checks and the per-measure totals need different columns of the
+    per-pull-day statistics, so they are checkpointed once and the readings
+    are scanned once.
+    """
     t = Tables(spark, data_dir)
-    day_stats = PL.pull_day_stats(t.gauge_readings)
+    day_stats = PL.pull_day_stats(t.gauge_readings).checkpoint()
     checks = PL.pull_checks(t.gauge_pulls, day_stats)
     return DG.double_measure_days(D.measure_day_totals(day_stats, checks))
 
