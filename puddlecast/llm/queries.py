@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from puddlecast.sources.tables import table_path
 
+from .decontamination import benchmark_leaks
 from .mixing import plan_mix
 from .near_duplicates import near_duplicates
+from .quality_classifier import in_fold, quality_scores
 from .quality_rules import passes, rule_ledger
 from .sharding import assign_shards
 
@@ -43,3 +45,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
     return plan_mix(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a passage of which benchmark item."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from two thirds of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scores = quality_scores(docs, labels.where(~in_fold(labels["doc_id"], 1, 3)))
+    return scores.select("doc_id", in_fold(scores["doc_id"], 1, 3).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
