@@ -20,12 +20,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from .words import LOWER, mix, text_slices
+from .words import mix, text_slices
 
 Q = 12
 STRETCH = 96
@@ -40,13 +41,13 @@ _SIGN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 
 
 def plain(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased texts with single spaces between words, and their new offsets.  Each ends in a space."""
+    """Texts with single spaces between words, and their new offsets.  Each ends in a space."""
     data = np.insert(data, offsets[1:], 0x20)
     offsets = offsets + np.arange(len(offsets))
     sign = _SIGN[data]
     kept = ~sign
     kept[1:] |= ~sign[:-1]
-    return np.where(sign, np.uint8(0x20), LOWER[data])[kept], np.append(0, np.cumsum(kept))[offsets]
+    return np.where(sign, np.uint8(0x20), data)[kept], np.append(0, np.cumsum(kept))[offsets]
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -80,7 +81,7 @@ class Index:
 def build_index(rows: list[tuple[object, str]]) -> Index:
     items, stretches, item_of = [], [], []
     for item, text in rows:
-        raw = np.frombuffer(text.encode(), np.uint8)
+        raw = np.frombuffer(pc.utf8_lower(pa.scalar(text)).as_py().encode(), np.uint8)
         data, _ = plain(np.array([0, len(raw)]), raw)
         data = np.frombuffer(data.tobytes().strip(), np.uint8)
         if len(data) < Q:
@@ -158,7 +159,7 @@ def passages(offsets: np.ndarray, data: np.ndarray, index: Index) -> list[tuple[
 def _search(batches: Iterator[pa.RecordBatch], index, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     own = index.value
     for batch in batches:
-        for row, _, offsets, data in text_slices(batch.column(1), 1 << 20):
+        for row, _, offsets, data in text_slices(pc.utf8_lower(batch.column(1)), 1 << 20):
             best: dict[tuple[int, int], int] = {}
             for text, item, edits in passages(offsets, data, own):
                 best[text, item] = min(edits, best.get((text, item), edits))

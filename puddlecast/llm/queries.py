@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from puddlecast.sources.tables import table_path
 
 from .decontamination import benchmark_leaks
+from .licenses import license_scan
+from .main_text import extract_main_text
 from .mixing import plan_mix
 from .near_duplicates import near_duplicates
+from .packing import pack_tokens
 from .quality_classifier import in_fold, quality_scores
 from .quality_rules import passes, rule_ledger
 from .sharding import assign_shards
@@ -58,3 +61,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_scores(docs, labels.where(~in_fold(labels["doc_id"], 1, 3)))
     return scores.select("doc_id", in_fold(scores["doc_id"], 1, 3).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License statements in all documents."""
+    return license_scan(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids, packed into rows of 4,096."""
+    return pack_tokens(_table(spark, data_dir, "documents"))
