@@ -16,7 +16,7 @@ UNKNOWN_COLOUR = "#6b7280"
 # One fixed sentence per label; anything else gets empty text.
 DESCRIPTIONS = {
     "Dry": "The track is dry: fine for a full session on every lane.",
-    "Some puddles": "Some puddles on the track: expect to step around wet patches and change lanes.",
+    "Some puddles": "Standing water in places: keep to easy running and leave fast repetitions for another day.",
     "Lots puddles": "The track is waterlogged: choose another surface today.",
 }
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact text patterns of the service and of the stored files.
-ISO_INSTANT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+# Exact text patterns of the service and of the stored files.  They end in \z, since $ would
+# also match before a line feed at the end.
+ISO_INSTANT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
 # A decimal number: sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # White space trimmed from both ends of a value text.
 WHITE_SPACE = " \t\n\r\f"

@@ -21,7 +21,7 @@ from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
 from puddlecast.plans import jobs as J
-from puddlecast.session import scratch_path
+from puddlecast.session import checkpointed, scratch_path
 from puddlecast.sources import gauge_service as GS
 from puddlecast.sources import history_store as HS
 from puddlecast.sources import model_file as MF
@@ -289,7 +289,7 @@ def double_measure_days(spark: SparkSession, data_dir: str) -> DataFrame:
     are scanned once.
     """
     t = Tables(spark, data_dir)
-    day_stats = PL.pull_day_stats(t.gauge_readings).checkpoint()
+    day_stats = checkpointed(PL.pull_day_stats(t.gauge_readings))
     checks = PL.pull_checks(t.gauge_pulls, day_stats)
     return DG.double_measure_days(D.measure_day_totals(day_stats, checks))
 
@@ -365,7 +365,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     are checkpointed once, and the readings are scanned once.
     """
     t = Tables(spark, data_dir)
-    day_stats = PL.pull_day_stats(t.gauge_readings).checkpoint()
+    day_stats = checkpointed(PL.pull_day_stats(t.gauge_readings))
     checks = PL.pull_checks(t.gauge_pulls, day_stats)
     counting = D.counting_pull_days(day_stats, checks)
     totals = D.unit_totals(t.gauge_pulls, day_stats)
@@ -383,6 +383,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         part(checks, pulls=one, accepted_pulls=F.col("accepted").cast("int"), readings=F.col("rows")),
         part(counting, counting=F.col("valid")),
         part(totals, unit_days=one),
+        part(t.daily_history.select("station_id")),
         part(load_history(spark, data_dir), stored_days=one),
         part(training_set(spark, data_dir), training_rows=one),
     ]

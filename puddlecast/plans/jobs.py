@@ -19,6 +19,7 @@ from puddlecast.operators import model as M
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.session import checkpointed
 from puddlecast.sources import history_store as HS
 
 
@@ -36,18 +37,23 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
 
     With ``run_id`` only that run is applied; otherwise every run is, the
     newest unit winning each station-day.  Stations whose pulls are rejected
-    keep their stored days.
+    keep their stored days.  What the refresh added, replaced and rejected is
+    written beside the version.
 
     With ``stored`` None the base is the store's newest version, and only
     the months the totals touch are read, merged and rewritten; the new
     version takes every other month from the one before it, so a daily
     refresh costs the months it touches, not the whole history.
     """
+    if run_id is not None:
+        # Pull ids rise with time, so a run's own range lets the scan skip most of the readings.
+        pulls = pulls.where(F.col("run_id") == run_id)
+        first, last = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
+        readings = (readings.where(F.col("pull_id").between(first, last))
+                    .join(pulls.select("pull_id"), "pull_id", "left_semi"))
     day_stats = PL.pull_day_stats(readings)
     checks = PL.pull_checks(pulls, day_stats, examples=PL.bad_time_examples(readings))
     totals = D.unit_totals(pulls, day_stats)
-    if run_id is not None:
-        totals = totals.where(F.col("run_id") == run_id)
     note = f"refresh run={run_id if run_id is not None else 'all'}"
     months, before = None, stored
     if stored is None:
@@ -56,7 +62,7 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
             raise ValueError("the store has no version to refresh; pass the stored history")
         # Totals are one row per unit-day; checkpointing them keeps the
         # readings from being scanned twice (months, then the merge).
-        totals = totals.checkpoint()
+        totals = checkpointed(totals)
         month = F.date_format("date", "yyyy-MM")
         months = [r[0] for r in totals.select(month).distinct().collect()]
         stored = H.conform_history(store.read(int(previous.version), months=months)).rows
@@ -66,7 +72,12 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
     version = store.write(merged, note=note, months=months)
     published = H.conform_history(store.read(version)).rows
     changes = H.upsert_changes(before, D.keep_last_unit(totals))
-    return RefreshResult(published, changes, PL.rejected_pulls(checks), version)
+    written = {}
+    for name, report in (("changes", changes), ("rejected", PL.rejected_pulls(checks))):
+        path = f"{store.root}/reports/{name}-{version}"
+        report.write.parquet(path)
+        written[name] = stored.sparkSession.read.schema(report.schema).parquet(path)
+    return RefreshResult(published, written["changes"], written["rejected"], version)
 
 
 def train(spark: SparkSession, training_rows: DataFrame, model_path: str,

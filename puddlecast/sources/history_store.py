@@ -144,7 +144,8 @@ class HistoryStore:
             folders = {m: f for m, f in self.month_folders(int(previous.version)).items()
                        if m not in months}
             out = out.where(F.col("month").isin(sorted(months)))
-        (out.repartition("month").sortWithinPartitions("station_id", "date")
+        # Months go to tasks by size: small ones together, a large one to several.
+        (out.hint("rebalance", F.col("month")).sortWithinPartitions("station_id", "date")
          .write.mode("overwrite").partitionBy("month").parquet(path))
         folders.update(_written_months(self.spark, path))
         if before_publish is not None:
@@ -204,9 +205,10 @@ def export_csv(history: DataFrame, path: str) -> str:
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         shortest_double_text(F.col("rainfall_mm")).alias("rainfall_mm"),
         F.date_format("date", "yyyy-MM").alias("month"))
-    (out.repartition("month").sortWithinPartitions("station_id", "date")
+    (out.hint("rebalance", F.col("month")).sortWithinPartitions("station_id", "date")
      .write.mode("errorifexists").partitionBy("month")
      .option("header", True).option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 

@@ -25,7 +25,11 @@ class ParsedResponses(NamedTuple):
 
 
 def with_body_check(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``reason`` (null when the body is usable)."""
+    """Add ``doc`` (the parsed body) and ``reason`` (null when the body is usable).
+
+    A body may repeat a key; the last value counts.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
     kind = F.schema_of_variant(F.col("doc"))
     items_kind = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.items", "variant"))

@@ -52,9 +52,6 @@ LANDED_SCHEMA = ", ".join(
 
 SOURCE_COLUMNS = ("src_pulled_at", "src_run_id")
 
-# Most run ids or batch ids a micro-batch lists as a filter for its state
-# reads; beyond it the reads fall back to a semi-join or to every batch.
-MAX_LISTED = 4096
 # Batches between compactions of the run index into one file.
 COMPACT_EVERY = 64
 
@@ -92,26 +89,13 @@ class RefreshStream:
         self.run_index = HS.HistoryStore(spark, f"{self.root}/state/run_index")
 
     # ---- state
-    def _read_state(self, name: str, upto: int, runs, batches) -> DataFrame:
-        """State rows for the refresh runs ``runs``, from the batches ``batches``.
-
-        ``runs`` is a list of run ids (pushed to the Parquet scan) or a
-        DataFrame of them (a semi-join); ``batches`` lists the batch folders
-        to read, or is None for every batch up to ``upto``.  Listed batch
-        folders are read by path, so only they are listed, however many
-        batches the stream has written.
+    def _read_state(self, name: str, held: DataFrame) -> DataFrame:
+        """State rows of the runs and batches in ``held`` (``run_id``, ``batch_id``).
+
+        Batches are partitions of the state table, so the join also prunes
+        the folders that are read.
         """
-        base = f"{self.root}/state/{name}"
-        if batches:
-            paths = [f"{base}/batch_id={b}" for b in sorted(set(batches)) if b <= upto]
-            df = self.spark.read.option("basePath", base).parquet(*paths)
-        else:
-            df = self.spark.read.parquet(base).where(F.col("batch_id") <= upto)
-            if batches is not None:
-                df = df.where(F.lit(False))
-        if isinstance(runs, list):
-            return df.where(F.col("run_id").isin(runs))
-        return df.join(runs, "run_id", "left_semi")
+        return self.spark.read.parquet(f"{self.root}/state/{name}").join(held, ["run_id", "batch_id"], "left_semi")
 
     def _write_state(self, df: DataFrame, name: str, batch_id: int, by_run: bool = False) -> None:
         df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -121,13 +105,6 @@ class RefreshStream:
             df = df.sortWithinPartitions("run_id")
         df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}")
 
-    @staticmethod
-    def _batch_runs(pulls: DataFrame):
-        """The batch's run ids as a list, or as a DataFrame when there are too many."""
-        runs = pulls.select("run_id").distinct()
-        ids = [int(r[0]) for r in runs.limit(MAX_LISTED + 1).collect()]
-        return ids if len(ids) <= MAX_LISTED else runs
-
     def _run_index(self, upto: int) -> DataFrame:
         """``(run_id, batch_id)`` for every batch up to ``upto``.
 
@@ -158,15 +135,6 @@ class RefreshStream:
          .write.mode("overwrite").parquet(path))
         self.run_index.publish(batch_id, path, note=f"run index to batch {batch_id}")
 
-    def _state_batches(self, runs, upto: int) -> list[int] | None:
-        """The batches whose state holds any of ``runs`` (None when too many to list)."""
-        index = self._run_index(upto)
-        index = (index.where(F.col("run_id").isin(runs)) if isinstance(runs, list)
-                 else index.join(runs, "run_id", "left_semi"))
-        ids = [int(r[0]) for r in
-               index.select("batch_id").distinct().limit(MAX_LISTED + 1).collect()]
-        return ids if len(ids) <= MAX_LISTED else None
-
     # ---- one micro-batch
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
@@ -189,11 +157,10 @@ class RefreshStream:
         # Only units with a pull in this batch can complete in it, so every
         # read below is limited to this batch's runs and to the batches that
         # hold state for them.
-        runs = self._batch_runs(pulls)
-        batches = self._state_batches(runs, batch_id)
-        requests = (self.requests.where(F.col("run_id").isin(runs)) if isinstance(runs, list)
-                    else self.requests.join(runs, "run_id", "left_semi"))
-        landed = (self._read_state("pulls", batch_id, runs, batches)
+        runs = pulls.select("run_id").distinct()
+        held = self._run_index(batch_id).join(runs, "run_id", "left_semi").distinct()
+        requests = self.requests.join(runs, "run_id", "left_semi")
+        landed = (self._read_state("pulls", held)
                   .groupBy("pull_id").agg(F.min("batch_id").alias("first_batch")))
         plan = requests.join(landed, "pull_id", "left")
         units = (plan.groupBy("run_id", "station_id")
@@ -204,9 +171,9 @@ class RefreshStream:
                         & (F.col("done_batch") == batch_id))
                  .select("run_id", "station_id"))
         done_pulls = requests.join(units, ["run_id", "station_id"], "left_semi").select("pull_id")
-        unit_pulls = (self._read_state("pulls", batch_id, runs, batches).join(done_pulls, "pull_id", "left_semi")
+        unit_pulls = (self._read_state("pulls", held).join(done_pulls, "pull_id", "left_semi")
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
-        day_stats = (self._read_state("days", batch_id, runs, batches).join(done_pulls, "pull_id", "left_semi")
+        day_stats = (self._read_state("days", held).join(done_pulls, "pull_id", "left_semi")
                      .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id", "run_id"))
         self._write_state(D.unit_totals(unit_pulls, day_stats), "totals", batch_id)
         totals = self._batch_state("totals", batch_id)
