@@ -13,25 +13,24 @@
 4. Pairs whose collision-corrected similarity estimate is far too low are
    dropped; the rest are confirmed on their full shingle sets.
 
-A band's bucket may hold very many documents, so its pairs are never listed.
-Instead, a few pivots per bucket are compared with the documents that are not
-yet known to be in their component.  A pivot then leaves the bucket, for all
-its links there are known.  This repeats with more pivots until each bucket
-lies within one component; no link between components is skipped.
+A band's bucket may hold very many documents, so its pairs are never listed as
+rows.  Documents are compared in blocks of bounded size, and a block returns
+only which components it joins.  First each document meets the others that
+share its leader, the smallest document of most of its buckets; this settles
+groups of true copies in linear work.  Buckets that then still hold several
+components are compared in full, block against block, so no link is skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from .components import connected_components
 from .storage import stored
@@ -45,6 +44,9 @@ MOST_ZEROS = 31
 # How far below the threshold an estimate may lie before its pair is dropped:
 # more than five standard deviations of an estimate from all registers.
 ESTIMATE_SLACK = 0.15
+# Mean size of a block; two blocks are compared at a time.
+BLOCK_NODES = 512
+BLOCK_SHINGLES = 1 << 19
 
 _SECOND = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
@@ -106,94 +108,136 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, last, offsets, data in text_slices(batch.column(1)):
-            sets = [s.view(np.int64) for s in shingle_sets(offsets, data, size)]
+            sets = list(shingle_sets(offsets, data, size))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, last - row),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
-                ["node", "shingles"])
+                 pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
+                ["node", "sketch", "shingles"])
 
 
-def collision_rate(n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
-    """How often the registers of two unrelated sets of these sizes agree by chance.
+@cache
+def _cell_mass(level: int) -> np.ndarray:
+    """How likely the smallest of 2**level hashes falls into each cell of the compressed scale."""
+    steps = np.arange(2**MANTISSA_BITS + 1) / 2**MANTISSA_BITS
+    edges = 2.0 ** -(np.arange(MOST_ZEROS + 1)[:, None] + 1) * (1 + steps)
+    return -np.diff((1 - edges) ** (2.0**level), axis=1)
+
+
+def collision_rates(sizes: np.ndarray) -> np.ndarray:
+    """How often the registers of unrelated sets of these sizes agree by chance, for every two of them.
 
     A register's smallest hash over k shingles lies below x with probability
     1 - (1 - x)^k; two such registers agree when both fall into one cell of the
     compressed scale.  Sizes are taken to the nearest power of two.
     """
-    zeros = np.arange(MOST_ZEROS + 1)[:, None]
-    steps = np.arange(2**MANTISSA_BITS + 1) / 2**MANTISSA_BITS
-    edges = 2.0 ** -(zeros + 1) * (1 + steps)
-    level = lambda n: np.rint(np.log2(np.maximum(n / REGISTERS, 1))).astype(int)
-    one, other = level(n_one), level(n_other)
-    mass = {k: -np.diff((1 - edges) ** (2.0**k), axis=1) for k in {*one.tolist(), *other.tolist()}}
-    rate = {(a, b): float((mass[a] * mass[b]).sum()) for a, b in {*zip(one.tolist(), other.tolist())}}
-    return np.array([rate[pair] for pair in zip(one.tolist(), other.tolist())])
-
-
-@F.pandas_udf(DoubleType())
-def estimated_similarity(one: pd.Series, other: pd.Series, n_one: pd.Series, n_other: pd.Series) -> pd.Series:
-    """Jaccard similarity from the share of equal registers, less chance collisions."""
-    if not len(one):
-        return pd.Series([], dtype=float)
-    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (one, other))
-    chance = collision_rate(n_one.to_numpy(), n_other.to_numpy())
-    return pd.Series(((a == b).mean(axis=1) - chance) / (1 - chance))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose shingle sets are at least ``percent`` % similar."""
-    side = lambda table, k, *cols: table.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in cols))
-    near = (pairs.join(side(sets, "one", "sketch", "n_shingles"), "one")
-            .join(side(sets, "other", "sketch", "n_shingles"), "other")
-            .where(100 * F.least("n_shingles_one", "n_shingles_other")
-                   >= percent * F.greatest("n_shingles_one", "n_shingles_other"))
-            .where(estimated_similarity("sketch_one", "sketch_other", "n_shingles_one", "n_shingles_other")
-                   >= percent / 100 - ESTIMATE_SLACK)
-            .select("one", "other"))
-    shared = F.size(F.array_intersect("shingles_one", "shingles_other"))
-    return (near.join(side(full, "one", "shingles"), "one").join(side(full, "other", "shingles"), "other")
-            .select("one", "other", shared.alias("shared"),
-                    (F.size("shingles_one") + F.size("shingles_other")).alias("both"))
-            .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))))
-
-
-def _contract(members: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    levels, place = np.unique(np.rint(np.log2(np.maximum(sizes / REGISTERS, 1))).astype(int), return_inverse=True)
+    rates = np.array([[(_cell_mass(a) * _cell_mass(b)).sum() for b in levels.tolist()] for a in levels.tolist()])
+    return rates[place][:, place]
+
+
+def estimated_similarity(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of every two sets from their share of equal registers, less chance collisions."""
+    equal = np.array([(sketches == one).mean(axis=1) for one in sketches])
+    chance = collision_rates(sizes)
+    return (equal - chance) / (1 - chance)
+
+
+def shared_counts(sets: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """How many elements every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    keep = common[element]
+    element, owner = (np.cumsum(common) - 1)[element[keep]], owner[keep]
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for begin in range(0, int(common.sum()), width):
+        part = slice(*np.searchsorted(element, [begin, begin + width]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[part], element[part] - begin] = 1
+        shared += holds @ holds.T
+    return shared + np.diag([len(s) for s in sets]) - np.diag(np.diag(shared))
+
+
+def _joined(block: pa.Table, percent: int) -> pa.Table:
+    """The components that links inside one block join, each with the smallest it reaches."""
+    block = block.combine_chunks()
+    component = block["component"].to_numpy()
+    found = [np.zeros(0, np.int64)] * 2
+    if len(np.unique(component)) > 1:
+        shingles = block["shingles"].combine_chunks()
+        ends = shingles.offsets.to_numpy()
+        values, sizes = shingles.values.to_numpy(), np.diff(ends)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        near = ((estimated_similarity(sketches, sizes) >= percent / 100 - ESTIMATE_SLACK)
+                & (component[:, None] != component)
+                & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)))
+        some = np.flatnonzero(near.any(axis=1))
+        if len(some):
+            shared = shared_counts([values[ends[k]:ends[k + 1]] for k in some])
+            one, other = np.nonzero(near[np.ix_(some, some)] & (
+                100 * shared >= percent * (np.add.outer(sizes[some], sizes[some]) - shared)))
+            names, place = np.unique(component, return_inverse=True)
+            one, other = place[some[one]], place[some[other]]
+            least, before = np.arange(len(names)), None
+            while before is None or (least != before).any():
+                before = least.copy()
+                np.minimum.at(least, one, before[other])
+            moved = least != np.arange(len(names))
+            found = [names[moved], names[least[moved]]]
+    return pa.table({"high": pa.array(found[0], pa.int64()), "low": pa.array(found[1], pa.int64())})
+
+
+def _blocks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add to rows of ``key`` and ``node`` the ``blocks`` of their key and the node's own ``block``."""
+    sized = groups.join(sizes, "node")
+    blocks = sized.groupBy("key").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return groups.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
+def _merge(placed: DataFrame, labels: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare the nodes of each ``key``, ``block`` and ``against``, and merge the components they link."""
+    texts = rows.join(placed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+
+    def joined(block: pa.Table) -> pa.Table:
+        return _joined(block, percent)
+
+    full = texts.mapInArrow(partial(_full_sets, size=size), "node long, sketch binary, shingles array<long>")
+    links = (placed.join(labels, "node").join(full.where("sketch is not null"), "node")
+             .groupBy("key", "block", "against")
+             .applyInArrow(joined, "high long, low long"))
+    merged = connected_components(stored(links.distinct(), "links")).select(
+        F.col("node").alias("component"), F.col("component").alias("merged"))
+    return stored(labels.join(merged, "component", "left")
+                  .select("node", F.coalesce("merged", "component").alias("component")), "labels")
+
+
+def _contract(members: DataFrame, sets: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the nodes that share buckets: columns ``node`` and ``component``."""
-    labels = stored(members.select("node").distinct().withColumn("component", F.col("node")), "labels")
-    pivots_a_bucket = 2
-    while True:
-        placed = members.join(labels, "node")
-        largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-                   .groupBy("bucket").agg(F.count("*").alias("parts"),
-                                          F.max(F.struct("n", "component"))["component"].alias("largest"))
-                   .where("parts > 1").drop("parts"))
-        placed = stored(placed.join(largest, "bucket"), "placed")
-        if placed.isEmpty():
-            return labels
-        # The same few nodes serve as pivots in many bands, so pairs repeat and collapse.
-        order = F.struct(F.xxhash64("node").alias("rank"), "node", "component")
-        pivots = stored(
-            placed.where("component != largest")
-            .groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots_a_bucket)).alias("slot"))
-            .agg(F.min(order).alias("pivot"))
-            .select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("pivot_component")),
-            "pivots")
-        pairs = (placed.join(pivots, "bucket").where("component != pivot_component")
-                 .select(F.least("node", "pivot").alias("one"), F.greatest("node", "pivot").alias("other"))
-                 .distinct())
-        linked = _confirmed(pairs, sets, full, percent).select("one", "other")
-        name = lambda k: labels.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}"))
-        links = (linked.join(name("one"), "one").join(name("other"), "other")
-                 .select(F.greatest("component_one", "component_other").alias("high"),
-                         F.least("component_one", "component_other").alias("low")).distinct())
-        merged = connected_components(stored(links, "links")).select(
-            F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = stored(labels.join(merged, "component", "left")
-                        .select("node", F.coalesce("merged", "component").alias("component")), "labels")
-        members = placed.select("bucket", "node").join(
-            pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        pivots_a_bucket *= 4
+    labels = members.select("node").distinct().withColumn("component", F.col("node"))
+    sizes = sets.select("node", "n_shingles")
+    leaders = (members.groupBy("node", "low").agg(F.count("*").alias("n")).groupBy("node")
+               .agg(F.max(F.struct("n", -F.col("low"), "low"))["low"].alias("key")))
+    led = stored(_blocks(leaders.select("key", "node"), sizes), "led")
+    each = led.select("key", F.col("key").alias("node"), "block").distinct()
+    labels = _merge(led.select("key", "node", "block").union(each).distinct().withColumn("against", F.lit(0)),
+                    labels, rows, size, percent)
+
+    # Buckets of several bands often hold the same nodes; one of them is enough.
+    mixed = (members.join(labels, "node").groupBy("bucket")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+                  F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+             .where("least < most").groupBy("n", "nodes").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    open_ = members.join(mixed, "bucket").select(F.col("bucket").alias("key"), "node")
+    placed = _blocks(stored(open_, "open"), sizes)
+    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), k -> k != block))"))
+    pairs = placed.withColumn("other", other).select(
+        "key", "node", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("against"))
+    return _merge(stored(pairs, "block-pairs"), labels, rows, size, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -223,12 +267,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(BANDS)))
     banded = sets.select("node", F.explode(bands).alias("bucket"))
     shared = (banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("bucket"))
-    members = stored(banded.join(shared, "bucket", "left_semi").select("bucket", "node"), "members")
-    active = members.select(F.col("node").alias("doc_id")).distinct()
-    full = stored(rows.join(active, "doc_id", "left_semi").mapInArrow(
-        partial(_full_sets, size=shingle_words), "node long, shingles array<long>"), "full-sets")
-    labels = _contract(members, sets, full, percent)
+              .where("low < high").select("bucket", "low"))
+    members = stored(banded.join(shared, "bucket").select("bucket", "node", "low"), "members")
+    labels = _contract(members, sets, rows, shingle_words, percent)
     classes = (sets.select("digest", "node").join(labels, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0),
