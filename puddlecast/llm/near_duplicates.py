@@ -107,14 +107,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, last, offsets, data in text_slices(batch.column(1)):
+        for row, last, offsets, data in text_slices(batch.column(0)):
             sets = list(shingle_sets(offsets, data, size))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, last - row),
+                [batch.column(1).slice(row, last - row),
                  pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                ["node", "sketch", "shingles"])
+                ["places", "sketch", "shingles"])
 
 
 @cache
@@ -201,13 +201,16 @@ def _blocks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _merge(placed: DataFrame, labels: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Compare the nodes of each ``key``, ``block`` and ``against``, and merge the components they link."""
-    texts = rows.join(placed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-
     def joined(block: pa.Table) -> pa.Table:
         return _joined(block, percent)
 
-    full = texts.mapInArrow(partial(_full_sets, size=size), "node long, sketch binary, shingles array<long>")
-    links = (placed.join(labels, "node").join(full.where("sketch is not null"), "node")
+    # The places travel with the text, so the sets, larger than texts, are shuffled only once.
+    places = (placed.join(labels, "node").groupBy(F.col("node").alias("doc_id"))
+              .agg(F.collect_list(F.struct("key", "block", "against", "component")).alias("places")))
+    links = (rows.join(places, "doc_id").select("text", "places")
+             .mapInArrow(partial(_full_sets, size=size), f"places {places.schema['places'].dataType.simpleString()}, "
+                         "sketch binary, shingles array<long>")
+             .where("sketch is not null").select(F.inline("places"), "sketch", "shingles")
              .groupBy("key", "block", "against")
              .applyInArrow(joined, "high long, low long"))
     merged = connected_components(stored(links.distinct(), "links")).select(
