@@ -72,9 +72,11 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
     Distinct (time, value) variants are counted per item with hash
     aggregates on the texts themselves (null equal to null, exact
-    comparison), so no sort of the readings is needed.
+    comparison), so no sort of the readings is needed.  A pull holds at most
+    one page of items, so all three counts share one shuffle by pull.
     """
-    variants = (readings.groupBy("pull_id", "reading_uri", "date_time", "value")
+    variants = (readings.select("pull_id", "reading_uri", "date_time", "value").repartition("pull_id")
+                .groupBy("pull_id", "reading_uri", "date_time", "value")
                 .agg(F.count(F.lit(1)).alias("n")))
     items = (variants.groupBy("pull_id", "reading_uri")
              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
@@ -91,37 +93,32 @@ def truncated_pulls(checks: DataFrame) -> DataFrame:
             .select("pull_id", "station_id", "measure_id", "rows", "first_time", "last_time"))
 
 
-def _epoch_seconds(ts: F.Column) -> F.Column:
-    """Seconds of a TIMESTAMP_NTZ since 1970-01-01 00:00, free of any time zone."""
+def _epoch_micros(ts: F.Column) -> F.Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 00:00, free of any time zone."""
     epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, ts)
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
-def late_landings(pulls: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def late_landings(pulls: DataFrame) -> DataFrame:
     """Pulls that landed after a newer pull of the same measure had landed.
 
-    Q overtakes P when Q was requested later but landed earlier.  The two
-    pulls' [request, landing] intervals then always overlap, so pulls are
-    expanded to the time buckets their interval covers and joined on
-    (measure, bucket); each pair is counted only in its first shared bucket.
-    The fan-out per pull is its own delay in buckets, never the size of the
-    measure's pull history.
+    Two request times, as whole microseconds, first differ in one binary
+    digit.  So each pull enters one group per digit: its measure, the digit
+    and the digits above it.  There a pull with a 0 is overtaken by those with
+    a 1 that landed earlier, which a running count gives.  Every pair meets in
+    exactly one group, and the work grows with the number of pulls, not of
+    pairs.  Request times must lie between 1970 and 2112.
     """
-    lo = F.least("pulled_at", "landed_at")
-    hi = F.greatest("pulled_at", "landed_at")
-    first_b = F.floor(_epoch_seconds(lo) / bucket_seconds).cast("bigint")
-    last_b = F.floor(_epoch_seconds(hi) / bucket_seconds).cast("bigint")
-    spans = (pulls.select("pull_id", "measure_id", "pulled_at", "landed_at",
-                          first_b.alias("b0"), last_b.alias("b1"))
-             .withColumn("bucket", F.explode(F.sequence("b0", "b1"))))
-    p = spans.alias("p")
-    q = spans.select(*[F.col(c).alias(f"q_{c}") for c in spans.columns]).alias("q")
-    pairs = (p.join(q, (F.col("p.measure_id") == F.col("q.q_measure_id"))
-                    & (F.col("p.bucket") == F.col("q.q_bucket")))
-             .where((F.col("q_pulled_at") > F.col("pulled_at"))
-                    & (F.col("q_landed_at") < F.col("landed_at"))
-                    & (F.col("bucket") == F.greatest(F.col("b0"), F.col("q_b0")))))
-    late = pairs.groupBy("pull_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    placed = (pulls.select("pull_id", "measure_id", _epoch_micros(F.col("pulled_at")).alias("asked"),
+                           _epoch_micros(F.col("landed_at")).alias("landed"),
+                           F.explode(F.sequence(F.lit(0), F.lit(51))).alias("digit"))
+              .withColumn("above", F.expr("shiftright(asked, digit + 1)"))
+              .withColumn("newer", F.expr("shiftright(asked, digit) & 1")))
+    earlier = (Window.partitionBy("measure_id", "digit", "above").orderBy("landed")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    late = (placed.withColumn("overtaken_by", F.sum("newer").over(earlier))
+            .where((F.col("newer") == 0) & (F.col("overtaken_by") > 0))
+            .groupBy("pull_id").agg(F.sum("overtaken_by").alias("overtaken_by")))
     delay = F.timestamp_diff("MICROSECOND", F.col("pulled_at"), F.col("landed_at"))
     return (pulls.join(late, "pull_id")
             .select("pull_id", "measure_id", "pulled_at", "landed_at",

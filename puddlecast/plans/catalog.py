@@ -24,7 +24,6 @@ from puddlecast.plans import jobs as J
 from puddlecast.session import checkpointed, scratch_path
 from puddlecast.sources import gauge_service as GS
 from puddlecast.sources import history_store as HS
-from puddlecast.sources import model_file as MF
 from puddlecast.sources import responses as RS
 from puddlecast.sources.tables import Tables
 
@@ -263,7 +262,7 @@ def available_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty pulls: did the window start before or end after the measure's range?"""
     t = Tables(spark, data_dir)
-    return DG.coverage_check(t.gauge_pulls, PL.pull_day_stats(t.gauge_readings))
+    return DG.coverage_check(t.gauge_pulls, checkpointed(PL.pull_day_stats(t.gauge_readings)))
 
 
 def approx_reading_instants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,14 +432,6 @@ def predict_current_condition(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("station_id", "date", "prediction", "prediction_label", *FEATURE_COLUMNS))
 
 
-def score_newest_with_model_file(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Each station's newest day scored by an ONNX model file (one class per row)."""
-    model = MF.read_model_file(spark, model_path)
-    latest = latest_features(spark, data_dir)
-    return (MF.score_with_model_file(spark, latest, model)
-            .select("station_id", "date", "prediction", "prediction_label", *FEATURE_COLUMNS))
-
-
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows where the saved-and-loaded model scores differently (none expected)."""
     path = scratch_path(spark, "model")
@@ -494,9 +485,10 @@ def report_display_text(spark: SparkSession, data_dir: str, model_id: str = DEFA
 
 # ---------------------------------------------------------------- raw responses
 
-def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings responses flattened to one row per item."""
-    return RS.landed_items(RS.readings_items(Tables(spark, data_dir).api_responses))
+def ingest_api_pages(spark: SparkSession, data_dir: str, landed_root: str | None = None) -> DataFrame:
+    """Readings responses flattened to one row per item, written with their quarantine under ``landed_root``."""
+    parsed = RS.readings_items(Tables(spark, data_dir).api_responses)
+    return RS.landed_items(RS.write_parsed(parsed, landed_root or scratch_path(spark, "landed")))
 
 
 def api_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,10 +501,14 @@ def discover_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.measure_listings(Tables(spark, data_dir).api_responses)
 
 
-def refresh_from_pages(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """The stored history refreshed from raw, not yet flattened responses."""
+def refresh_from_pages(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                       landed_root: str | None = None) -> DataFrame:
+    """The stored history refreshed from raw, not yet flattened responses.
+
+    Their readings and quarantine are written under ``landed_root``.
+    """
     t = Tables(spark, data_dir)
-    parsed = RS.readings_items(t.api_responses)
+    parsed = RS.write_parsed(RS.readings_items(t.api_responses), landed_root or scratch_path(spark, "landed"))
     responses = (RS.with_body_check(t.api_responses.where(F.col("kind") == RS.READINGS))
                  .where(F.col("pull_id").isNotNull())
                  .groupBy("pull_id").agg(F.min(F.col("reason").isNull()).alias("usable")))

@@ -29,7 +29,7 @@ RESPONSE_SCHEMA = ("response_id bigint, pull_id bigint, station_id string, kind
 def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Per rainfall measure: consecutive date chunks from ``start`` to ``end`` (inclusive).
 
-    A chunk of c days holds c * 86400 / period_s items; c is the largest whole
+    An end before the start gives no chunks.  A chunk of c days holds c * 86400 / period_s items; c is the largest whole
     number with that below ``limit`` (at least 1).  A one-day chunk that still
     reaches the limit fails, since the service would cut it.
     """
@@ -44,6 +44,7 @@ def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFA
     too_big = F.col("c") * SECONDS_PER_DAY >= F.lit(limit) * period
     chunks = (rain.select("measure_id", period.alias("period_s"), c.alias("c"))
               .withColumn("n", n)
+              .where(F.col("n") > 0)
               .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))))
     chunk_start = F.date_add(s, (F.col("i") * F.col("c")).cast("int"))
     chunk_end = F.least(F.date_add(chunk_start, (F.col("c") - 1).cast("int")), e)
@@ -69,8 +70,8 @@ def http_fetch(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
 
 
 def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str | None]] = http_fetch,
-                limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Fetch one readings page per planned chunk, in parallel, as response rows.
+                limit: int = DEFAULT_LIMIT, tasks: int | None = None) -> DataFrame:
+    """Fetch one readings page per planned chunk, over ``tasks`` tasks (default: one per core), as response rows.
 
     ``plan`` holds ``measure_id, station_id, chunk_no, chunk_start, chunk_end``
     and a ``request_id`` (bigint).  A page holding ``limit`` items or more is
@@ -93,4 +94,5 @@ def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str | None]]
                             datetime.now(timezone.utc).replace(tzinfo=None), int(status), body))
             yield pd.DataFrame(out, columns=["response_id", "pull_id", "station_id", "kind", "url",
                                              "fetched_at", "http_status", "body"])
-    return plan.mapInPandas(run, RESPONSE_SCHEMA)
+    tasks = tasks or plan.sparkSession.sparkContext.defaultParallelism
+    return plan.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)

@@ -30,7 +30,8 @@ def with_body_check(responses: DataFrame) -> DataFrame:
     A body may repeat a key; the last value counts.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    doc = F.try_parse_json(F.col("body"))
+    # Spark pushes no filter through explode, so each body is parsed once.
+    parsed = responses.select("*", F.explode(F.array(F.try_parse_json(F.col("body")))).alias("doc"))
     kind = F.schema_of_variant(F.col("doc"))
     items_kind = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.items", "variant"))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
@@ -39,7 +40,7 @@ def with_body_check(responses: DataFrame) -> DataFrame:
               .when(~kind.startswith("OBJECT"), F.lit("not_object"))
               .when(F.coalesce(items_kind, F.lit("NULL")) == "NULL", F.lit("no_items"))
               .when(~items_kind.startswith("ARRAY"), F.lit("items_not_array")))
-    return responses.withColumn("doc", doc).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def _field(item: Column, path: str, typ: str = "string") -> Column:
@@ -82,6 +83,16 @@ def readings_items(responses: DataFrame) -> ParsedResponses:
     return ParsedResponses(flat, quarantine)
 
 
+def write_parsed(parsed: ParsedResponses, root: str) -> ParsedResponses:
+    """Write the readings and the quarantine as tables under ``root``, a new folder, and read them back."""
+    spark = parsed.items.sparkSession
+    written = []
+    for name, table in parsed._asdict().items():
+        table.write.parquet(f"{root}/{name}")
+        written.append(spark.read.schema(table.schema).parquet(f"{root}/{name}"))
+    return ParsedResponses(*written)
+
+
 def landed_items(parsed: ParsedResponses) -> DataFrame:
     """The flattened items in the landed-readings column layout of the contract."""
     return parsed.items.select("response_id", "pull_id", "station_id", "measure_id",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.functions import parse as P
+from puddlecast.operators import diagnostics as DG
 from puddlecast.operators import model as M
 from puddlecast.plans import catalog, jobs
+from puddlecast.sources import gauge_service as GS
 from puddlecast.sources import history_store as HS
 from puddlecast.sources import responses as RS
 from puddlecast.sources.tables import Tables
@@ -65,3 +68,49 @@ def test_a_refresh_writes_what_it_changed_and_rejected(spark, sf001, tmp_path):
     rejected = catalog.rejected_pulls(spark, sf001).join(
         tables.gauge_pulls.where(F.col("run_id") == run).select("pull_id"), "pull_id", "left_semi")
     assert result.rejected.count() == rejected.count()
+
+
+def test_responses_are_written_as_readings_and_quarantine(spark, tmp_path):
+    bodies = [(200, '{"items": [{"measure": "m", "dateTime": "t", "value": " 1.5 "}, {"value": [1, 2]}]}'),
+              (200, '{"items": []}'), (200, '{"items": 3}'), (200, '{"items": ['), (200, "[1]"), (200, "{}"),
+              (200, None), (503, '{"items": []}')]
+    responses = spark.createDataFrame(
+        [(i, i, "s", "readings", "u", None, status, body) for i, (status, body) in enumerate(bodies)],
+        "response_id long, pull_id long, station_id string, kind string, url string, fetched_at timestamp_ntz, "
+        "http_status int, body string")
+    RS.write_parsed(RS.readings_items(responses), f"{tmp_path}/landed")
+    items = spark.read.parquet(f"{tmp_path}/landed/items")
+    assert {(r.response_id, r.measure_id, r.date_time, r.value_mm) for r in items.collect()} == {
+        (0, "m", "t", 1.5), (0, None, None, None)}
+    assert items.count() == 2
+    quarantine = spark.read.parquet(f"{tmp_path}/landed/quarantine").collect()
+    assert {r.response_id: r.reason for r in quarantine} == {
+        2: "items_not_array", 3: "unparseable", 4: "not_object", 5: "no_items", 6: "no_body", 7: "http_status"}
+
+
+def test_late_landings_count_every_overtaking_pull(spark):
+    start = datetime(2025, 1, 1)
+    random_ = random.Random(5)
+    rows = [(i, f"m{i % 2}", start + timedelta(seconds=random_.randrange(300)),
+             start + timedelta(seconds=random_.randrange(300))) for i in range(200)]
+    pulls = spark.createDataFrame(rows, "pull_id long, measure_id string, pulled_at timestamp_ntz, "
+                                        "landed_at timestamp_ntz")
+    want = {p[0]: n for p in rows if (n := sum(q[1] == p[1] and q[2] > p[2] and q[3] < p[3] for q in rows))}
+    assert {r.pull_id: r.overtaken_by for r in DG.late_landings(pulls).collect()} == want
+
+
+def test_repeated_items_of_a_pull_are_counted(spark):
+    rows = [(1, "a", "t", "0"), (1, "a", "t", "0"), (1, "a", "t", None), (1, "b", "t", "1"), (2, "a", "t", "0"),
+            (2, "c", None, "1"), (2, "c", None, "1")]
+    readings = spark.createDataFrame(rows, "pull_id long, reading_uri string, date_time string, value string")
+    assert sorted(map(tuple, DG.duplicate_readings(readings).collect())) == [(1, 1, 2, 1), (2, 1, 1, 0)]
+
+
+def test_planned_chunks_are_fetched_over_several_tasks(spark):
+    measures = spark.createDataFrame([("m", "rainfall", 900)], "measure_id string, parameter string, period_s int")
+    assert GS.backfill_chunks(measures, "2025-02-01", "2025-01-01").count() == 0
+    plan = GS.backfill_chunks(measures, "2025-01-01", "2025-01-10", limit=97).select(
+        "*", F.lit("s").alias("station_id"), F.col("chunk_no").cast("long").alias("request_id"))
+    pages = GS.fetch_pages(plan, lambda url: (200, '{"items": [{"value": 1}]}'), limit=97, tasks=4)
+    assert pages.select(F.spark_partition_id()).distinct().count() > 1
+    assert RS.readings_items(pages).items.where("value_mm = 1").count() == 10
