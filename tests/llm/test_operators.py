@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from puddlecast.llm import near_duplicates as near_duplicates_module
 from puddlecast.llm.chat import read_back, render_conversations
 from puddlecast.llm.decontamination import benchmark_leaks, without_leaks
 from puddlecast.llm.licenses import license_scan
 from puddlecast.llm.main_text import extract_main_text, main_text
 from puddlecast.llm.mixing import mix_sources, plan_mix
-from puddlecast.llm.near_duplicates import near_duplicates
+from puddlecast.llm.near_duplicates import near_duplicates, shared_counts
 from puddlecast.llm.packing import Encoder, pack, pack_tokens
 from puddlecast.llm.quality_classifier import quality_scores
 from puddlecast.llm.quality_rules import ablation, passes, rule_ledger
@@ -76,6 +77,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size):
         (i, len(sets[i]), g, i == g) for i, g in group.items()}
 
 
+def test_groups_do_not_depend_on_the_size_of_blocks(docs, monkeypatch):
+    groups = lambda: sorted(map(tuple, near_duplicates(docs, shingle_words=2).collect()))
+    whole = groups()
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_NODES", 3)
+    assert groups() == whole
+
+
+def test_shared_counts_equal_set_intersections():
+    r = np.random.default_rng(2)
+    sets = [np.unique(r.integers(0, 60, n)) for n in (1, 5, 30, 60, 60)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert shared_counts(sets, width=7).tolist() == want
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id int, text string")
