@@ -230,13 +230,17 @@ def listing_url(station: F.Column) -> F.Column:
     return F.concat(F.lit(before), station, F.lit(after))
 
 
+def readings_url(measure: F.Column, start: F.Column, end: F.Column, limit: F.Column) -> F.Column:
+    """The request address of a measure's readings from one date to another."""
+    return F.concat(measure, F.lit("/readings?startdate="), F.date_format(start, "yyyy-MM-dd"),
+                    F.lit("&enddate="), F.date_format(end, "yyyy-MM-dd"),
+                    F.lit("&_limit="), limit.cast("string"), F.lit("&_sorted"))
+
+
 def measure_urls(pulls: DataFrame) -> DataFrame:
     """The readings request address of each pull with a valid mode, and its listing."""
     w = PL.with_window(pulls).where(F.col("mode_ok"))
-    url = F.concat(F.col("measure_id"), F.lit("/readings?startdate="),
-                   F.date_format("window_start", "yyyy-MM-dd"), F.lit("&enddate="),
-                   F.date_format("window_end", "yyyy-MM-dd"), F.lit("&_limit="),
-                   F.col("item_limit").cast("string"), F.lit("&_sorted"))
+    url = readings_url(F.col("measure_id"), F.col("window_start"), F.col("window_end"), F.col("item_limit"))
     return w.select("pull_id", url.alias("url"), listing_url(F.col("station_id")).alias("listing_url"))
 
 

@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# A replaced day counts as changed when its total moves by more than this.
+MOVED_MM = 1e-6
+
 from puddlecast.functions import parse as P
 from puddlecast.sources.tables import conform
 
@@ -154,3 +157,26 @@ def history_gaps(history: DataFrame) -> DataFrame:
                     F.date_add("prev", 1).alias("gap_start"),
                     F.date_sub("date", 1).alias("gap_end"),
                     (F.datediff("date", "prev") - 1).cast("int").alias("missing_days")))
+
+
+def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> DataFrame:
+    """What each refresh unit added, replaced and rejected when applied in order of request time.
+
+    ``totals`` are unit daily totals, ``checks`` all pulls with the ``reason``
+    they are rejected for.  A day counts as ``changed`` when its value moves by
+    more than ``MOVED_MM``; NaN equals NaN, and null differs from any number.
+    """
+    earlier = Window.partitionBy("station_id", "date").orderBy("pulled_at", "run_id")
+    held = stored.select("station_id", "date", F.struct("rainfall_mm").alias("held"))
+    days = (totals.join(held, ["station_id", "date"], "left")
+            .withColumn("before", F.coalesce(F.lag(F.struct("rainfall_mm")).over(earlier), "held")))
+    old, new = F.col("before.rainfall_mm"), F.col("rainfall_mm")
+    moved = ~old.eqNullSafe(new) & F.coalesce(F.abs(new - old) > MOVED_MM, F.lit(True))
+    known = F.col("before").isNotNull()
+    changes = days.groupBy("run_id", "station_id").agg(
+        F.count_if(~known).alias("added"), F.count_if(known).alias("updated"), F.count_if(known & moved).alias("changed"))
+    units = checks.groupBy("run_id", "station_id").agg(
+        F.max("pulled_at").alias("pulled_at"), F.count("*").alias("pulls"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    return (units.join(changes, ["run_id", "station_id"], "left")
+            .fillna(0, ["added", "updated", "changed"]))

@@ -185,6 +185,18 @@ def replay_all_runs_published(spark: SparkSession, data_dir: str,
                      store).merged
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per refresh unit, the days it added, replaced and changed; written under ``root`` with the rejected pulls."""
+    t = Tables(spark, data_dir)
+    day_stats = checkpointed(PL.pull_day_stats(t.gauge_readings))
+    checks = PL.pull_checks(t.gauge_pulls, day_stats, examples=PL.bad_time_examples(t.gauge_readings))
+    log = H.refresh_log(load_history(spark, data_dir), D.unit_totals(t.gauge_pulls, day_stats), checks)
+    root = root or scratch_path(spark, "refresh-log")
+    PL.rejected_pulls(checks).write.parquet(f"{root}/rejected")
+    log.write.parquet(f"{root}/log")
+    return spark.read.schema(log.schema).parquet(f"{root}/log")
+
+
 def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's ten newest merged days, newest first."""
     return FT.newest_days(replay_all_runs(spark, data_dir), 10).select(
@@ -529,3 +541,11 @@ def plan_backfill_chunks(spark: SparkSession, data_dir: str, start: str = "2025-
     """Date chunks per rainfall measure so no page can reach the item limit."""
     measures = Tables(spark, data_dir).gauge_measures
     return GS.backfill_chunks(measures, start, end, limit)
+
+
+def fetch_landed_service(spark: SparkSession, data_dir: str, start: str = "2025-12-14", end: str = "2025-12-31",
+                         limit: int = 10000, root: str | None = None) -> DataFrame:
+    """All stations' rainfall readings, fetched from the landed copy of the gauge service."""
+    t = Tables(spark, data_dir)
+    return GS.fetch_readings(t.gauge_stations, t.gauge_measures, GS.from_pages(t.service_pages),
+                             root or scratch_path(spark, "fetched"), start, end, limit).readings

@@ -10,20 +10,29 @@ The fetch function is replaceable, so tests serve pages without a network.
 
 from __future__ import annotations
 
-import json
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from puddlecast.operators.diagnostics import listing_url, readings_url
+from puddlecast.sources import responses as RS
 
 SECONDS_PER_DAY = 86400
 DEFAULT_LIMIT = 10000
 
-RESPONSE_SCHEMA = ("response_id bigint, pull_id bigint, station_id string, kind string, "
-                   "url string, fetched_at timestamp_ntz, http_status int, body string")
+# Takes requests with a ``url`` and adds each one's ``http_status`` and ``body``, null without an answer.
+Answer = Callable[[DataFrame], DataFrame]
+
+
+class FetchedReadings(NamedTuple):
+    readings: DataFrame  # station_id, measure_id, chunk_start, date_time, value_mm
+    failed: DataFrame  # station_id, url, http_status, reason
+    without_measures: DataFrame  # station_id
 
 
 def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -56,43 +65,77 @@ def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFA
                     chunk_start.alias("chunk_start"), chunk_end.alias("chunk_end")))
 
 
-def readings_url(measure_id: str, start: str, end: str, limit: int) -> str:
-    return f"{measure_id}/readings?startdate={start}&enddate={end}&_limit={limit}&_sorted"
-
-
-def http_fetch(url: str, timeout: float = 30.0) -> tuple[int, str | None]:
-    """GET one page; returns (status, body)."""
+def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
+    """GET one page; returns (status, body), both null when the service cannot be reached."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
+            return resp.status, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, None
+    except OSError:
+        return None, None
 
 
-def fetch_pages(plan: DataFrame, fetch: Callable[[str], tuple[int, str | None]] = http_fetch,
-                limit: int = DEFAULT_LIMIT, tasks: int | None = None) -> DataFrame:
-    """Fetch one readings page per planned chunk, over ``tasks`` tasks (default: one per core), as response rows.
-
-    ``plan`` holds ``measure_id, station_id, chunk_no, chunk_start, chunk_end``
-    and a ``request_id`` (bigint).  A page holding ``limit`` items or more is
-    an error: the service has cut it, and its oldest part would be lost.
-    """
+def over_http(fetch: Callable[[str], tuple[int | None, str | None]] = http_fetch, tasks: int | None = None) -> Answer:
+    """Answer requests with ``fetch``, over ``tasks`` tasks (default: one per core)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for r in b.itertuples(index=False):
-                url = readings_url(r.measure_id, str(r.chunk_start), str(r.chunk_end), limit)
-                status, body = fetch(url)
-                if status == 200 and body:
-                    try:
-                        items = json.loads(body).get("items")
-                    except (ValueError, AttributeError):
-                        items = None
-                    if isinstance(items, list) and len(items) >= limit:
-                        raise RuntimeError(f"page reached the item limit: {url}")
-                out.append((int(r.request_id), None, r.station_id, "readings", url,
-                            datetime.now(timezone.utc).replace(tzinfo=None), int(status), body))
-            yield pd.DataFrame(out, columns=["response_id", "pull_id", "station_id", "kind", "url",
-                                             "fetched_at", "http_status", "body"])
-    tasks = tasks or plan.sparkSession.sparkContext.defaultParallelism
-    return plan.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
+        for batch in batches:
+            # Bodies reach megabytes, so each page leaves the worker on its own.
+            for k in range(len(batch)):
+                status, body = fetch(batch["url"].iloc[k])
+                yield batch.iloc[k:k + 1].assign(http_status=pd.array([status], dtype="Int32"), body=[body])
+
+    def answer(requests: DataFrame) -> DataFrame:
+        schema = StructType(list(requests.schema.fields)).add("http_status", "integer").add("body", "string")
+        return (requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
+                .mapInPandas(run, schema))
+    return answer
+
+
+def from_pages(pages: DataFrame) -> Answer:
+    """Answer requests from landed pages: ``url`` (unique), ``http_status`` and ``body``."""
+    return lambda requests: requests.join(pages.select("url", "http_status", "body"), "url", "left")
+
+
+def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, root: str,
+                   start: str, end: str, limit: int = DEFAULT_LIMIT) -> FetchedReadings:
+    """Fetch the rainfall readings of all stations from ``start`` to ``end`` (inclusive).
+
+    Each station's listing names its measures; those that ``measures`` knows as
+    rainfall are requested chunk by chunk.  A request fails on an error status,
+    an unreadable body, or a page of ``limit`` items or more, which the service
+    has cut; a failed request never stops the others.  Answers, readings, failed
+    requests and stations without a listed measure are written as tables under
+    ``root``, a new folder, so no request is sent again when they are read.
+    """
+    spark = stations.sparkSession
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{root}/{name}")
+
+    asked = stations.select("station_id", listing_url(F.col("station_id")).alias("url"))
+    listings = RS.with_body_check(written(answer(asked), "listings"))
+    listed = (listings.where(F.col("reason").isNull())
+              .select("station_id", F.explode(RS.body_items()).alias("item"))
+              .select("station_id", RS.field(F.col("item"), "$['@id']").alias("measure_id")).distinct()
+              .join(measures.where(F.col("parameter") == "rainfall").select("measure_id"), "measure_id", "left_semi"))
+
+    chunks = backfill_chunks(measures, start, end, limit).select("measure_id", "chunk_start", "chunk_end")
+    requests = listed.join(chunks, "measure_id").select(
+        "station_id", "measure_id", "chunk_start",
+        readings_url(F.col("measure_id"), F.col("chunk_start"), F.col("chunk_end"), F.lit(limit)).alias("url"))
+    pages = RS.with_body_check(written(answer(requests), "pages")).withColumn(
+        "reason", F.coalesce("reason", F.when(F.size(RS.body_items()) >= limit, F.lit("cut_at_limit"))))
+    items = (pages.where(F.col("reason").isNull())
+             .select("station_id", "measure_id", "chunk_start", F.explode(RS.body_items()).alias("item")))
+    readings = items.select(
+        "station_id", "measure_id", "chunk_start", RS.field(F.col("item"), "$.dateTime").alias("date_time"),
+        RS.json_number(F.try_variant_get("item", "$.value", "variant"))[0].alias("value_mm"))
+
+    why = F.when(F.col("http_status").isNull(), F.lit("no_answer")).otherwise(F.col("reason")).alias("reason")
+    failed = [t.where(F.col("reason").isNotNull()).select("station_id", "url", "http_status", why)
+              for t in (listings, pages)]
+    return FetchedReadings(written(readings, "readings"), written(failed[0].union(failed[1]), "failed"),
+                           written(stations.select("station_id").join(listed, "station_id", "left_anti"),
+                                   "without_measures"))

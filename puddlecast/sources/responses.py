@@ -43,7 +43,12 @@ def with_body_check(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _field(item: Column, path: str, typ: str = "string") -> Column:
+def body_items() -> Column:
+    """The items of a checked body."""
+    return F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
+
+
+def field(item: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(item, path, typ)
 
 
@@ -67,16 +72,16 @@ def readings_items(responses: DataFrame) -> ParsedResponses:
     usable = checked.where(F.col("reason").isNull())
     items = usable.select(
         "response_id", "pull_id", "station_id", "fetched_at",
-        F.explode(F.try_variant_get(F.col("doc"), "$.items", "array<variant>")).alias("item"))
+        F.explode(body_items()).alias("item"))
     value = F.try_variant_get(F.col("item"), "$.value", "variant")
     value_mm, value_text = json_number(value)
     flat = items.select(
         "response_id", "pull_id", "station_id",
-        _field(F.col("item"), "$.measure").alias("measure_id"),
-        _field(F.col("item"), "$.dateTime").alias("date_time"),
+        field(F.col("item"), "$.measure").alias("measure_id"),
+        field(F.col("item"), "$.dateTime").alias("date_time"),
         value_mm.alias("value_mm"),
         value_text.alias("value_text"),
-        _field(F.col("item"), "$['@id']").alias("reading_uri"),
+        field(F.col("item"), "$['@id']").alias("reading_uri"),
         "fetched_at")
     quarantine = (checked.where(F.col("reason").isNotNull())
                   .select("response_id", "pull_id", "station_id", "url", "http_status", "reason"))
@@ -103,7 +108,7 @@ def measure_listings(responses: DataFrame) -> DataFrame:
     """Per station with a listing: its rainfall measures and whether a listing was usable."""
     checked = with_body_check(responses.where(F.col("kind") == MEASURES))
     ids = F.transform(
-        F.try_variant_get(F.col("doc"), "$.items", "array<variant>"),
+        body_items(),
         lambda it: F.try_variant_get(it, "$['@id']", "string"))
     per_listing = checked.select(
         "station_id",

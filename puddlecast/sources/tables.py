@@ -47,6 +47,9 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("obs_id", "bigint"), ("station_id", "string"), ("observed", "string"),
         ("state", "string"), ("observer", "string"), ("note", "string"),
     ],
+    "service_pages": [
+        ("url", "string"), ("http_status", "int"), ("body", "string"),
+    ],
     "condition_weights": [
         ("model_id", "string"), ("class_code", "int"), ("term", "string"),
         ("weight", "double"),

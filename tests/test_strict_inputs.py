@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from puddlecast.functions import parse as P
 from puddlecast.operators import diagnostics as DG
+from puddlecast.operators import history as H
 from puddlecast.operators import model as M
 from puddlecast.plans import catalog, jobs
 from puddlecast.sources import gauge_service as GS
@@ -106,11 +107,48 @@ def test_repeated_items_of_a_pull_are_counted(spark):
     assert sorted(map(tuple, DG.duplicate_readings(readings).collect())) == [(1, 1, 2, 1), (2, 1, 1, 0)]
 
 
-def test_planned_chunks_are_fetched_over_several_tasks(spark):
-    measures = spark.createDataFrame([("m", "rainfall", 900)], "measure_id string, parameter string, period_s int")
+def test_readings_are_fetched_from_listing_to_items_over_several_tasks(spark, tmp_path):
+    # The service's answers are made up for the test.
+    def fetch(url):
+        if "/stations/" in url:
+            known = {"a": '{"items": [{"@id": "m"}, {"@id": "m"}, {"@id": "level"}]}', "b": '{"items": []}'}
+            return (200, known[url.split("/stations/")[1][0]]) if "/c/" not in url else (None, None)
+        if "startdate=2025-01-03" in url:
+            return 503, None
+        if "startdate=2025-01-04" in url:
+            return 200, '{"items": [' + ",".join(["{}"] * 97) + "]}"
+        return 200, '{"items": [{"dateTime": "t", "value": 1}, {"value": "x"}]}'
+
+    stations = spark.createDataFrame([("a",), ("b",), ("c",)], "station_id string")
+    measures = spark.createDataFrame([("m", "rainfall", 900), ("level", "level", 900)],
+                                     "measure_id string, parameter string, period_s int")
     assert GS.backfill_chunks(measures, "2025-02-01", "2025-01-01").count() == 0
-    plan = GS.backfill_chunks(measures, "2025-01-01", "2025-01-10", limit=97).select(
-        "*", F.lit("s").alias("station_id"), F.col("chunk_no").cast("long").alias("request_id"))
-    pages = GS.fetch_pages(plan, lambda url: (200, '{"items": [{"value": 1}]}'), limit=97, tasks=4)
+    got = GS.fetch_readings(stations, measures, GS.over_http(fetch, tasks=4), f"{tmp_path}/out",
+                            "2025-01-01", "2025-01-10", limit=97)
+    rows = [tuple(r) for r in got.readings.collect()]
+    days = [date(2025, 1, d) for d in (1, 2, 5, 6, 7, 8, 9, 10)]
+    assert sorted(rows, key=str) == sorted([("a", "m", d, *v) for d in days for v in (("t", 1.0), (None, None))], key=str)
+    assert sorted(r.reason for r in got.failed.collect()) == ["cut_at_limit", "http_status", "no_answer"]
+    assert sorted(r.station_id for r in got.without_measures.collect()) == ["b", "c"]
+    pages = GS.over_http(fetch, tasks=4)(spark.range(40).select(F.concat(F.lit("m"), "id").alias("url")))
     assert pages.select(F.spark_partition_id()).distinct().count() > 1
-    assert RS.readings_items(pages).items.where("value_mm = 1").count() == 10
+
+
+def test_the_refresh_log_follows_request_order(spark):
+    day, nan = date(2025, 1, 1), float("nan")
+    stored = spark.createDataFrame([("s", day, 1.0), ("n", day, None)], "station_id string, date date, rainfall_mm double")
+    totals = spark.createDataFrame(
+        [(2, "s", day, 1.0, 20), (1, "s", day, 2.0, 30), (3, "s", date(2025, 1, 2), nan, 20),
+         (4, "s", date(2025, 1, 2), nan, 20), (1, "n", day, 0.0, 1)],
+        "run_id long, station_id string, date date, rainfall_mm double, pulled_at long")
+    checks = spark.createDataFrame(
+        [(2, "s", 20, None), (1, "s", 30, None), (3, "s", 20, None), (4, "s", 20, None), (1, "n", 1, None),
+         (5, "s", 40, "bad_mode"), (5, "s", 41, None)], "run_id long, station_id string, pulled_at long, reason string")
+    assert sorted(map(tuple, H.refresh_log(stored, totals, checks).collect())) == [
+        (1, "n", 1, 1, 0, 0, 1, 1), (1, "s", 30, 1, 0, 0, 1, 1), (2, "s", 20, 1, 0, 0, 1, 0),
+        (3, "s", 20, 1, 0, 1, 0, 0), (4, "s", 20, 1, 0, 0, 1, 0), (5, "s", 41, 2, 1, 0, 0, 0)]
+
+
+def test_logged_additions_account_for_every_new_history_row(spark, sf001):
+    added = catalog.refresh_run_log(spark, sf001).agg(F.sum("added")).first()[0]
+    assert added == catalog.replay_all_runs(spark, sf001).count() - catalog.load_history(spark, sf001).count()
