@@ -253,3 +253,32 @@ def stations_without_measures(stations: DataFrame, measures: DataFrame) -> DataF
             .join(others, "station_id", "left")
             .select("station_id", "status",
                     F.coalesce(F.col("other_measures"), F.lit(0)).cast("bigint").alias("other_measures")))
+
+
+def repull_ranges(checks: DataFrame, ranges: DataFrame, totals: DataFrame) -> DataFrame:
+    """Unbroken date ranges to pull again, per station.
+
+    A day is due when a rejected pull asked for it, the station's measures have
+    readings around it (``ranges``, from :func:`available_range`), and no unit
+    requested later has a total for it.  ``pulls`` counts the rejected pulls
+    that ask for any day of the range.
+    """
+    spans = (ranges.groupBy("station_id").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest")))
+    first, last = F.greatest("window_start", "earliest"), F.least("window_end", "latest")
+    asked = (checks.where(F.col("reason").isNotNull() & F.col("window_start").isNotNull()
+                          & F.col("window_end").isNotNull())
+             .join(spans.where(F.col("earliest").isNotNull()), "station_id")
+             .where(first <= last)
+             .select("station_id", "pull_id", "pulled_at", F.explode(F.sequence(first, last)).alias("date")))
+    supplied = totals.groupBy("station_id", "date").agg(F.max("pulled_at").alias("supplied_at"))
+    due = (asked.join(supplied, ["station_id", "date"], "left")
+           .where(F.col("supplied_at").isNull() | (F.col("supplied_at") <= F.col("pulled_at")))
+           .select("station_id", "date", "pull_id"))
+    # Days in a row keep the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("date"))
+    runs = due.select("station_id", "date").distinct().withColumn("run", F.date_sub("date", rank))
+    return (due.join(runs, ["station_id", "date"]).groupBy("station_id", "run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count_distinct("pull_id").alias("pulls"))
+            .select("station_id", "start_date", "end_date",
+                    (F.datediff("end_date", "start_date") + 1).alias("days"), "pulls"))

@@ -180,3 +180,13 @@ def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> Data
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
     return (units.join(changes, ["run_id", "station_id"], "left")
             .fillna(0, ["added", "updated", "changed"]))
+
+
+def month_summary(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per calendar month of a history version: its rows, those that ``batch`` gave, and its total."""
+    given = batch.select("station_id", "date").distinct().withColumn("given", F.lit(True))
+    return (history.join(given, ["station_id", "date"], "left")
+            .groupBy(F.trunc("date", "month").alias("month"))
+            .agg(F.count("*").alias("rows"), F.count("given").alias("batch_rows"),
+                 F.sum(F.when(~F.isnan("rainfall_mm"), F.col("rainfall_mm"))).alias("total_mm"))
+            .select("month", (F.col("batch_rows") > 0).alias("rewritten"), "rows", "batch_rows", "total_mm"))

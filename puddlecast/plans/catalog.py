@@ -197,6 +197,27 @@ def refresh_run_log(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.schema(log.schema).parquet(f"{root}/log")
 
 
+def history_month_rewrite(spark: SparkSession, data_dir: str, as_of: str = "2025-11-02",
+                          store_root: str | None = None) -> DataFrame:
+    """The months of a history version that one day's runs refreshed, rewriting only the months they touch."""
+    t = Tables(spark, data_dir)
+    store = HS.HistoryStore(spark, store_root or scratch_path(spark, "history"))
+    store.write(load_history(spark, data_dir), note="stored history")
+    units = t.gauge_pulls.where(F.col("as_of") == F.lit(as_of).cast("date")).select("run_id", "station_id").distinct()
+    pulls = t.gauge_pulls.join(units, ["run_id", "station_id"], "left_semi")
+    readings = t.gauge_readings.join(pulls.select("pull_id"), "pull_id", "left_semi")
+    done = J.refresh(spark, None, pulls, readings, store)
+    return H.month_summary(done.merged, done.totals)
+
+
+def plan_repulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges to pull again, where a refresh was rejected and no later one supplied the days."""
+    t = Tables(spark, data_dir)
+    day_stats = checkpointed(PL.pull_day_stats(t.gauge_readings))
+    return DG.repull_ranges(PL.pull_checks(t.gauge_pulls, day_stats), DG.available_range(t.gauge_measures, day_stats),
+                            D.unit_totals(t.gauge_pulls, day_stats))
+
+
 def refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's ten newest merged days, newest first."""
     return FT.newest_days(replay_all_runs(spark, data_dir), 10).select(

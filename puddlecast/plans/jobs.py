@@ -29,6 +29,7 @@ class RefreshResult:
     changes: DataFrame  # per station: stored_rows, added, updated, merged_rows
     rejected: DataFrame  # rejected pulls with their first reason
     version: int
+    totals: DataFrame  # the unit daily totals that were applied
 
 
 def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, readings: DataFrame,
@@ -77,7 +78,7 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
         path = f"{store.root}/reports/{name}-{version}"
         report.write.parquet(path)
         written[name] = stored.sparkSession.read.schema(report.schema).parquet(path)
-    return RefreshResult(published, written["changes"], written["rejected"], version)
+    return RefreshResult(published, written["changes"], written["rejected"], version, totals)
 
 
 def train(spark: SparkSession, training_rows: DataFrame, model_path: str,

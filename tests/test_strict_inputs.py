@@ -152,3 +152,31 @@ def test_the_refresh_log_follows_request_order(spark):
 def test_logged_additions_account_for_every_new_history_row(spark, sf001):
     added = catalog.refresh_run_log(spark, sf001).agg(F.sum("added")).first()[0]
     assert added == catalog.replay_all_runs(spark, sf001).count() - catalog.load_history(spark, sf001).count()
+
+
+def test_days_to_pull_again_form_unbroken_ranges(spark):
+    def day(d):
+        return date(2025, 1, d)
+
+    checks = spark.createDataFrame(
+        [(1, "s", 10, "truncated", day(1), day(4)), (2, "s", 20, "bad_time", day(4), day(9)),
+         (3, "s", 30, None, day(1), day(9)), (4, "s", 10, "bad_mode", None, None), (5, "t", 10, "truncated", day(1), day(2))],
+        "pull_id long, station_id string, pulled_at long, reason string, window_start date, window_end date")
+    ranges = spark.createDataFrame([("s", day(2), day(5)), ("s", day(3), day(8)), ("s", None, None), ("t", None, None)],
+                                   "station_id string, earliest date, latest date")
+    totals = spark.createDataFrame([("s", day(3), 10), ("s", day(6), 21), ("s", day(7), 20)],
+                                   "station_id string, date date, pulled_at long")
+    assert sorted(map(tuple, DG.repull_ranges(checks, ranges, totals).collect())) == [
+        ("s", day(2), day(5), 4, 2), ("s", day(7), day(8), 2, 1)]
+
+
+def test_one_days_refresh_leaves_other_months_and_the_version_before_it(spark, sf001, tmp_path):
+    months = catalog.history_month_rewrite(spark, sf001, store_root=f"{tmp_path}/store").collect()
+    store = HS.HistoryStore(spark, f"{tmp_path}/store")
+    new = int(store.latest().version)
+    before, after = store.month_folders(new - 1), store.month_folders(new)
+    assert {r.rewritten for r in months} == {True, False}
+    for r in months:
+        name = f"{r.month:%Y-%m}"
+        assert (before.get(name) != after[name]) == r.rewritten
+    assert store.read(new - 1).count() == catalog.load_history(spark, sf001).count()
