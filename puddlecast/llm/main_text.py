@@ -2,7 +2,8 @@
 
 A page is read into text blocks, each with the path of block-level tags above
 it.  Menus, headers, footers, sidebars, notices, adverts, forms, comments and
-scripts are passed over by their tags, roles and class names.  For each of the
+scripts are passed over by their tags, roles and class names, unless such a
+part turns out to wrap the article or most of the page's text.  For each of the
 other paths, text length and punctuation are summed up and divided by its
 number of blocks.  These ratios are smoothed over neighbouring blocks and
 fused with those of paths that share a parent, so that a heading or a short
@@ -16,6 +17,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,13 +36,30 @@ INLINE_TAGS = frozenset(
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table article section main div body".split())
-# Words in class, id or role that mark a part as something else than the article.
+# Names in class, id or role that mark a part as something else than the article.
 SKIPPED_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs header masthead banner topbar footer contentinfo "
     "sidebar aside complementary ad ads advert adverts advertisement sponsor sponsored promo promotion cookie cookies "
     "consent notice notices alert gdpr popup modal overlay subscribe subscription newsletter signup login search "
     "share sharing social related recommended recommendations comment comments commentlist disqus respond replies "
     "pagination pager toolbar widget widgets copyright skip".split())
+# Compound names that do so too.  Others, such as has-sidebar or article-header, say nothing about the part's own text.
+SKIPPED_PAIRS = frozenset(
+    "site-header site-footer site-navigation site-nav site-menu global-header global-footer global-nav page-footer "
+    "main-nav main-navigation main-menu top-nav top-menu top-bar nav-bar nav-menu nav-links primary-nav primary-menu "
+    "primary-navigation secondary-nav secondary-menu mobile-nav mobile-menu menu-container footer-nav footer-menu "
+    "footer-links footer-widgets footer-bottom post-navigation posts-navigation skip-link skip-links "
+    "left-sidebar right-sidebar sidebar-left sidebar-right sidebar-primary primary-sidebar main-sidebar widget-area "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper ad-box banner-ad google-ad text-ad sponsored-content "
+    "sponsored-links promo-box cookie-notice cookie-banner cookie-bar cookie-consent cookie-popup cookie-law "
+    "cookie-message consent-banner gdpr-banner gdpr-notice privacy-notice newsletter-signup newsletter-form "
+    "email-signup signup-form login-form search-form search-box search-bar subscribe-form subscribe-box "
+    "share-buttons share-links share-bar social-share social-links social-media social-icons social-buttons "
+    "sharing-buttons related-posts related-articles related-links related-stories related-content "
+    "recommended-posts recommended-articles comments-area comments-section comments-list comment-list comment-form "
+    "comment-section comment-respond disqus-thread copyright-notice modal-dialog popup-overlay".split())
+# Comments can be longer than the article they follow.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus respond replies".split())
 
 THRESHOLD = 0.2
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|[^<]+|<",
@@ -48,6 +67,29 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。]")
+_ARTICLE = re.compile(r"<(?:article|main|p)\b", re.I)
+
+
+class Part(NamedTuple):
+    """An element that looks like something else than the article."""
+
+    number: int
+    depth: int  # length of the path above it
+    comments: bool
+
+
+class Block(NamedTuple):
+    """A text with its path of block-level tags and the doubtful parts it lies in."""
+
+    path: tuple[str, ...]
+    text: str
+    parts: tuple[Part, ...]
+
+
+def _names(attributes: str) -> set[str]:
+    """The names in class, id and role, in lower case with hyphens between their words."""
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
+    return {"-".join(re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())) for name in names.split()}
 
 
 def _skipped(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -59,30 +101,29 @@ def _skipped(tag: str, attributes: str, inside_article: bool) -> bool:
         return True
     if tag in ("body", "html", "article", "main"):
         return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    names = _names(attributes)
+    return not (SKIPPED_NAMES.isdisjoint(names) and SKIPPED_PAIRS.isdisjoint(names))
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The page's text blocks in order, each with its path of block-level tags."""
+def all_blocks(page: str) -> Iterator[Block]:
+    """The page's text blocks in order."""
     path: list[str] = []
-    parts: list[str] = []
-    skip_depth = None  # length of the path above a part that is passed over
-    at = 0
+    texts: list[str] = []
+    parts: list[Part] = []
+    count = at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
+    def flush() -> Iterator[Block]:
+        text = " ".join(html.unescape("".join(texts)).split())
+        texts.clear()
         if text:
-            yield tuple(path), text
+            yield Block(tuple(path), text, tuple(parts))
 
     while found := _TOKEN.match(page, at):
         at = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
             if found[0][0] != "<" or len(found[0]) == 1:
-                if skip_depth is None:
-                    parts.append(found[0])
+                texts.append(found[0])
             continue
         tag = tag.lower()
         if not closing and tag in RAW_TAGS:
@@ -91,11 +132,10 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if tag in INLINE_TAGS:
             if tag == "br":
-                parts.append(" ")
-            if skip_depth is None and not closing and attributes and tag not in VOID_TAGS and _skipped(
-                    tag, attributes, True):
+                texts.append(" ")
+            if not closing and attributes and tag not in VOID_TAGS and _skipped(tag, attributes, True):
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else at
+                at = end.end() if end and not _ARTICLE.search(page, at, end.start()) else at
             continue
         yield from flush()
         if closing:
@@ -107,18 +147,48 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 path.pop()
             while path and tag in ENDS_OPEN and path[-1] in ENDS_OPEN[tag]:
                 path.pop()
-            if skip_depth is not None and len(path) <= skip_depth:
-                skip_depth = None
-            if tag in VOID_TAGS:
-                continue
-            if skip_depth is None and _skipped(tag, attributes, "article" in path or "main" in path):
-                skip_depth = len(path)
+        while parts and len(path) <= parts[-1].depth:
+            parts.pop()
+        if not closing and tag not in VOID_TAGS:
+            if _skipped(tag, attributes, "article" in path or "main" in path):
+                names = {name.split("-")[0] for name in _names(attributes)}
+                parts.append(Part(count, len(path), not COMMENT_NAMES.isdisjoint(names)))
+                count += 1
             path.append(tag)
-        if skip_depth is not None and len(path) <= skip_depth:
-            skip_depth = None
     yield from flush()
 
 
+def _in_article(path: tuple[str, ...]) -> bool:
+    return "article" in path or "main" in path
+
+
+def _running(text: str) -> bool:
+    """Whether a text reads like sentences rather than a label."""
+    return len(text) >= 60 or _PUNCTUATION.search(text) is not None
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """The text blocks outside menus, notices and the like, each with its path of block-level tags.
+
+    A doubtful part is kept if it holds most of the running text, or if it wraps
+    an article and no running text of the page stands outside such parts.
+    """
+    blocks = list(all_blocks(page))
+    running = [b for b in blocks if _running(b.text)]
+    running = [b for b in running if _in_article(b.path) and not any(part.comments for part in b.parts)] or running
+    held: dict[Part, int] = defaultdict(int)
+    for block in running:
+        for part in block.parts:
+            held[part] += len(block.text)
+    total = sum(len(b.text) for b in running)
+    kept = {part for part, size in held.items() if 2 * size > total and not part.comments}
+    for level in range(max((len(b.parts) for b in blocks), default=0)):  # from the outermost parts inwards
+        if any(kept.issuperset(b.parts) for b in running):
+            break
+        kept |= {b.parts[level] for b in blocks if len(b.parts) > level and _in_article(b.path[b.parts[level].depth:])}
+    return [(b.path, b.text) for b in blocks if kept.issuperset(b.parts)]
+
+
 def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
     """The texts of the blocks whose paths pass the threshold."""
     if any("article" in path or "main" in path for path, _ in blocks):
@@ -138,7 +208,7 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """A page's article: its content blocks, joined by an empty line."""
-    return "\n\n".join(content_blocks(list(text_blocks(page or ""))))
+    return "\n\n".join(content_blocks(text_blocks(page or "")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,6 +123,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [main_text(x) for x in (None, "", "<p>", "<", "a")] == ["", "", "", "<", "a"]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="layout no-sidebar"',
+                                     'div class="modal"', 'form id="page"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_an_article_in_any_wrapper(wrapper, tag):
+    page = f"""<body><nav><a>menu</a></nav><{wrapper}><{tag}><div class="article-header"><h1>Title</h1></div>
+      <p>Long text, and more of it.</p></{tag}><div class="sidebar">Side</div><ol class="comment-list"><li><article>
+      <p>Reader says, yes, and goes on for longer than the article did.</p></article></ol></{wrapper.split()[0]}></body>"""
+    assert main_text(page) == "Title\n\nLong text, and more of it."
+
+
 def test_licenses_count_phrases_and_suppress_contained_names(spark):
     rows = [(1, "a Apache License, apache license"), (2, "the GNU Lesser General Public License v3"), (3, None),
             (4, "Released under the MIT License.")]
