@@ -6,9 +6,9 @@ scripts are passed over by their tags, roles and class names, unless such a
 part turns out to wrap the article or most of the page's text.  For each of the
 other paths, text length and punctuation are summed up and divided by its
 number of blocks.  These ratios are smoothed over neighbouring blocks and
-fused with those of paths that share a parent, so that a heading or a short
-paragraph stands or falls with the article around it.  Paths above a threshold
-are the content.
+fused with those of paths that share a parent and with the running text of the
+article around them, so that headings, short paragraphs, lists and tables stand
+or fall with it.  Paths above a threshold are the content.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ INLINE_TAGS = frozenset(
 # An opening tag on the left ends an open element on the right.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
-HOLDERS = frozenset("ul ol dl table article section main div body".split())
+LISTS = frozenset("ul ol dl table thead tbody tfoot tr".split())
 # Names in class, id or role that mark a part as something else than the article.
 SKIPPED_NAMES = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs header masthead banner topbar footer contentinfo "
@@ -189,6 +189,14 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return [(b.path, b.text) for b in blocks if kept.issuperset(b.parts)]
 
 
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article that a running text belongs to, or else of the element right around it."""
+    for depth in range(len(path), 0, -1):
+        if path[depth - 1] in ("article", "main"):
+            return path[:depth]
+    return path[:-1]
+
+
 def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
     """The texts of the blocks whose paths pass the threshold."""
     if any("article" in path or "main" in path for path, _ in blocks):
@@ -202,6 +210,16 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
             shared[path[:depth]].append(ratio)
     mean = lambda ratios: sum(ratios) / len(ratios)
     fused = {path: max(mean(ratios), mean(shared[path[:-1]]) if path else 0) for path, ratios in own.items()}
+    around: dict[tuple[str, ...], float] = {}  # holder of running text: its strongest path
+    for path in {path for path, text in blocks if _running(text)}:
+        if (holder := _holder(path)) and holder[-1] not in LISTS:
+            around[holder] = max(fused[path], around.get(holder, 0))
+    for path in fused:
+        for depth in range(len(path), 0, -1):
+            if path[:depth] in around:
+                fused[path] = max(fused[path], around[path[:depth]])
+                if LISTS.isdisjoint(path[:depth]):  # an item's text belongs to what is around the list, too
+                    break
     least = THRESHOLD * max((mean(shared[path[:-1]]) for path in own if path), default=0)
     return [text for path, text in blocks if fused[path] >= least]
 

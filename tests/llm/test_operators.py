@@ -133,6 +133,21 @@ def test_main_text_keeps_an_article_in_any_wrapper(wrapper, tag):
     assert main_text(page) == "Title\n\nLong text, and more of it."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("short", ["<ul>" + "<li>ten signs." * 10 + "</ul>",
+                                   "<ol>" + "<li>ten signs<ul><li>more</ul>" * 90 + "</ol>",
+                                   "<section><table>" + "<tr><td>4<td>g" * 200 + "</table></section>"])
+def test_main_text_keeps_short_items_of_an_article(tag, short):
+    page = f"<body><{tag}>{('<p>' + 'Some words, and more of them. ' * 17) * 6}</p>{short}</{tag}></body>"
+    assert len(main_text(page).split("\n\n")) == 6 + short.count("<li>") + short.count("<td>")
+
+
+def test_main_text_drops_lists_apart_from_the_running_text():
+    links = "<section><ul>" + "<li><a>ten signs</a>" * 10 + "</ul></section>"
+    page = f"<body>{links}<div>{('<p>' + 'Some words, and more of them. ' * 17) * 6}</p></div>{links}</body>"
+    assert "ten signs" not in main_text(page)
+
+
 def test_licenses_count_phrases_and_suppress_contained_names(spark):
     rows = [(1, "a Apache License, apache license"), (2, "the GNU Lesser General Public License v3"), (3, None),
             (4, "Released under the MIT License.")]
