@@ -1,9 +1,8 @@
 """Find license statements with ordered signature rules.
 
-Words are compared in lower case with single spaces between them.  A text that
-holds no license keyword is passed over; otherwise each license whose own
-keyword occurs is searched with its signatures, from explicit identifiers down
-to bare names.  Where detections overlap, the stronger form wins, and a
+Words are compared in lower case with single spaces between them.  Each license
+of which a keyword occurs is searched with its signatures, from explicit
+identifiers down to bare names; a text without any keyword is passed over.  Where detections overlap, the stronger form wins, and a
 detection inside a kept one of another license is suppressed, so the lesser
 general public license is not also taken for the general one.
 """
@@ -25,22 +24,23 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Label: (keyword that must occur, pattern of the license's name), in words as compared.
+# Label: (keywords, pattern of the license's name), in words as compared.  Whatever the pattern matches holds one of
+# the keywords, which are parted by |.
 LICENSES = {
-    "agpl-3.0": ("affero", r"(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?|agpl ?v?3(?: 0)?"),
+    "agpl-3.0": ("affero|agpl", r"(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?|agpl ?v?3(?: 0)?"),
     "apache-1.1": ("apache", r"apache (?:software )?license (?:version |v )?1 1"),
     "apache-2.0": ("apache", r"apache (?:software )?license(?: version| v)? ?2(?: 0)?|apache 2 0"),
     "artistic-2.0": ("artistic", r"artistic license(?: (?:version )?2(?: 0)?)?"),
     "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: license)?"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     "bsl-1.0": ("boost", r"boost software license(?: (?:version )?1 0)?"),
-    "cc-by-4.0": ("cc", r"(?:cc by|creative commons attribution)(?: international)? 4 0"),
-    "cc-by-nc-4.0": ("nc", r"cc by nc 4 0"),
-    "cc-by-nc-nd-4.0": ("nc nd", r"cc by nc nd 4 0"),
-    "cc-by-nc-sa-4.0": ("nc sa", r"cc by nc sa 4 0"),
-    "cc-by-nd-4.0": ("nd", r"cc by nd 4 0"),
-    "cc-by-sa-3.0": ("sa", r"(?:cc by sa|creative commons attribution share ?alike) 3 0"),
-    "cc-by-sa-4.0": ("sa", r"(?:cc by sa|creative commons attribution share ?alike)(?: international)? 4 0"),
+    "cc-by-4.0": ("cc by|creative commons", r"(?:cc by|creative commons attribution)(?: international)? 4 0"),
+    "cc-by-nc-4.0": ("cc by nc", r"cc by nc 4 0"),
+    "cc-by-nc-nd-4.0": ("cc by nc nd", r"cc by nc nd 4 0"),
+    "cc-by-nc-sa-4.0": ("cc by nc sa", r"cc by nc sa 4 0"),
+    "cc-by-nd-4.0": ("cc by nd", r"cc by nd 4 0"),
+    "cc-by-sa-3.0": ("cc by sa|creative commons", r"(?:cc by sa|creative commons attribution share ?alike) 3 0"),
+    "cc-by-sa-4.0": ("cc by sa|creative commons", r"(?:cc by sa|creative commons attribution share ?alike)(?: international)? 4 0"),
     "cc0-1.0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
     "cddl-1.0": ("common development", r"common development and distribution license(?: (?:version )?1 0)?"),
     "cecill-2.1": ("cecill", r"cecill(?: free software)?(?: license)?(?: (?:version |v )?2 1)?"),
@@ -52,11 +52,11 @@ LICENSES = {
                                   r"(?: either)? (?:version |v ?)2(?: 0)?"),
     "gpl-3.0": ("general public", r"(?:gnu )?general public license(?: as published by the free software foundation)?"
                                   r"(?: either)? (?:version |v ?)3(?: 0)?"),
-    "isc": ("isc", r"isc license"),
+    "isc": ("isc license", r"isc license"),
     "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public license (?:version |v ?)2 1"),
     "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public license(?: (?:version |v ?)3(?: 0)?)?"),
     "lppl-1.3c": ("latex", r"latex project public license(?: (?:version )?1 3c?)?"),
-    "mit": ("mit", r"mit license|expat license"),
+    "mit": ("mit license|expat license", r"mit license|expat license"),
     "mpl-1.1": ("mozilla", r"mozilla public license (?:version |v ?)?1 1"),
     "mpl-2.0": ("mozilla", r"mozilla public license(?: (?:version |v ?)?2(?: 0)?)?"),
     "ms-pl": ("microsoft", r"microsoft public license"),
@@ -83,14 +83,13 @@ FORMS = (
     (0.7, r"{name}"),
 )
 BASE_SCORE = 0.6
-KEYWORDS = re.compile(rb"licen[sc]e|spdx|cc by|cc0|copyright|public domain|wtfpl|agpl|apache 2|cecill")
 
 
 class Signature(NamedTuple):
-    """One rule: its label, the keyword that gates it, its rank and score, and its expression."""
+    """One rule: its label, the keywords that gate it, its rank and score, and its expression."""
 
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     rank: int
     score: float
     pattern: re.Pattern
@@ -99,25 +98,26 @@ class Signature(NamedTuple):
 def _signatures() -> list[Signature]:
     found = []
     for rank, (score, form) in enumerate(FORMS):
-        for label, (keyword, name) in LICENSES.items():
+        for label, (keywords, name) in LICENSES.items():
             identifier = re.sub("[^a-z0-9]+", " ", label) + "(?: only| or later)?"
             words = form.replace("{identifier}", identifier).replace("{name}", name)
-            gate = "spdx" if "{identifier}" in form else keyword
-            found.append(Signature(label, gate.encode(), rank, score, re.compile(rf"(?<= )(?:{words})(?= )".encode())))
+            gate = frozenset(("spdx" if "{identifier}" in form else keywords).encode().split(b"|"))
+            found.append(Signature(label, gate, rank, score, re.compile(rf"(?<= )(?:{words})(?= )".encode())))
     return found
 
 
 SIGNATURES = _signatures()
+KEYWORDS = sorted({phrase.encode() for phrase in BASE_PHRASES}.union(*(rule.keywords for rule in SIGNATURES)))
 _BASE = [(re.compile(f"(?<= ){phrase}(?= )".encode()), label) for phrase, label in BASE_PHRASES.items()]
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _APART = bytes(b if b in _WORD_BYTES else 0x20 for b in bytes(range(256)).lower())
 
 
-def detections(text: bytes) -> list[tuple[int, int, str, float]]:
-    """(start, end, label, score) of the statements in a text of single-spaced words."""
+def detections(text: bytes, keywords: set[bytes]) -> list[tuple[int, int, str, float]]:
+    """(start, end, label, score) of the statements in a text of single-spaced words that holds these keywords."""
     found = []
     for rule in SIGNATURES:
-        if rule.keyword in text:
+        if not rule.keywords.isdisjoint(keywords):
             found += [(rule.rank, m.start(), m.end(), rule.label, rule.score) for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (d[1], -d[2], d[0]))
     kept: list[tuple[int, int, str, float]] = []
@@ -133,10 +133,11 @@ def scan(text: str | None) -> tuple:
     """One text's word count, base phrases and labels, in the order of the result's columns."""
     words = (text or "").encode().translate(_APART).split()
     joined = b" " + b" ".join(words) + b" "
-    if not KEYWORDS.search(joined):
+    keywords = {keyword for keyword in KEYWORDS if keyword in joined}
+    if not keywords:
         return len(words), 0, None, None, "", "", 0.0
     base = [(joined.count(b" ", 0, m.start()) - 1, label) for pattern, label in _BASE for m in pattern.finditer(joined)]
-    own = detections(joined)
+    own = detections(joined, keywords)
     starts = [start for start, _ in base]
     labels = {label for _, label in base}
     score = max([BASE_SCORE * bool(base), *(d[3] for d in own)])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from puddlecast.llm import near_duplicates as near_duplicates_module
 from puddlecast.llm.chat import read_back, render_conversations
 from puddlecast.llm.decontamination import benchmark_leaks, without_leaks
-from puddlecast.llm.licenses import license_scan
+from puddlecast.llm.licenses import license_scan, scan
 from puddlecast.llm.main_text import extract_main_text, main_text
 from puddlecast.llm.mixing import mix_sources, plan_mix
 from puddlecast.llm.near_duplicates import near_duplicates, shared_counts
@@ -157,6 +157,14 @@ def test_licenses_count_phrases_and_suppress_contained_names(spark):
     assert (got[3].n_words, got[3].first_word, got[3].labels, got[3].score) == (0, None, "", 0)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Distributed under BSD-3-Clause", "bsd-3-clause"), ("Simplified BSD", "bsd-2-clause"), ("FreeBSD", "bsd-2-clause"),
+    ("Creative Commons Attribution 4.0", "cc-by-4.0"), ("Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa-3.0"),
+    ("AGPLv3", "agpl-3.0"), ("Expat License", "mit")])
+def test_licenses_are_found_by_each_of_their_names(text, label):
+    assert scan(text)[5] == label and scan(text)[6] > 0
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, 7, id) doc_id", "repeat('a', cast(id % 90 as int)) text",
                                         "cast(null as string) lang", "'hot' source")
