@@ -1,13 +1,16 @@
 """Find benchmark passages in documents by the q-gram lemma.
 
 Texts are compared in lower case, with every run of other signs than letters
-and digits as one space.  Each benchmark item is cut into overlapping
-stretches.  A stretch of L characters with at most k edits shares at least
+and digits as one space.  In each benchmark item a stretch of 96 characters
+starts every 4.  A stretch of L characters with at most k edits shares at least
 L - q + 1 - k * q character q-grams with its copy, and these lie on
 neighbouring diagonals.  So shared q-grams are counted in overlapping bands of
-diagonals, bands that reach the bound are kept, and a banded alignment finds
+diagonals, stretches that reach the bound are kept, and a banded alignment finds
 the true number of edits.
 
+A verbatim passage of 91 characters is found wherever in an item it starts, and
+one of 99 with up to 5 edits.  Items shorter than a stretch are found as a whole.
+
 The benchmark is indexed in blocks of bounded size, and each block is sent to
 the tasks that read the documents; texts are never shuffled.
 """
@@ -30,11 +33,12 @@ from .words import mix, text_slices
 
 Q = 12
 STRETCH = 96
-STEP = 48
+STEP = 4
 EDIT_PERCENT = 6
 BAND = 8
 TABLE_BITS = 20
 BLOCK_BYTES = 8 << 20
+ALIGNED_AT_ONCE = 1 << 13
 
 _SIGN = np.ones(256, bool)
 _SIGN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -69,35 +73,34 @@ class Index:
     """The q-grams of a block of benchmark items."""
 
     items: list
-    stretches: list[np.ndarray]
-    item_of: np.ndarray
+    data: np.ndarray
+    begins: np.ndarray
+    lengths: np.ndarray
     keys: np.ndarray
     first: np.ndarray
-    stretch: np.ndarray
-    offset: np.ndarray
+    item: np.ndarray
+    position: np.ndarray
     table: np.ndarray
 
 
 def build_index(rows: list[tuple[object, str]]) -> Index:
-    items, stretches, item_of = [], [], []
+    items, texts = [], []
     for item, text in rows:
         raw = np.frombuffer(pc.utf8_lower(pa.scalar(text)).as_py().encode(), np.uint8)
         data, _ = plain(np.array([0, len(raw)]), raw)
         data = np.frombuffer(data.tobytes().strip(), np.uint8)
-        if len(data) < Q:
-            continue
-        starts = sorted({*range(0, max(len(data) - STRETCH, 0) + 1, STEP), max(len(data) - STRETCH, 0)})
-        stretches += [data[s:s + STRETCH] for s in starts]
-        item_of += [len(items)] * len(starts)
-        items.append(item)
-    hashes = [grams(s) for s in stretches]
+        if len(data) >= Q:
+            items.append(item)
+            texts.append(data)
+    hashes = [grams(t) for t in texts]
     every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     order = np.argsort(every, kind="stable")
     keys, first = np.unique(every[order], return_index=True)
     table = np.zeros(1 << TABLE_BITS, bool)
     table[keys >> np.uint64(64 - TABLE_BITS)] = True
-    return Index(items, stretches, np.array(item_of, int), keys, np.append(first, len(every)),
-                 np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order],
+    lengths = np.array([len(t) for t in texts], int)
+    return Index(items, np.concatenate(texts) if texts else np.zeros(0, np.uint8), np.cumsum(lengths) - lengths, lengths,
+                 keys, np.append(first, len(every)), np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order],
                  (np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, int))[order], table)
 
 
@@ -117,8 +120,72 @@ def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return cost.min(axis=1)
 
 
+@dataclass
+class Cases:
+    """Stretches of items that may stand in a text: where the stretch and its copy begin, and the q-grams they share."""
+
+    text: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    place: np.ndarray
+    shared: np.ndarray
+
+    def __getitem__(self, some: np.ndarray) -> Cases:
+        return Cases(self.text[some], self.item[some], self.start[some], self.place[some], self.shared[some])
+
+
+def likely_stretches(text: np.ndarray, item: np.ndarray, position: np.ndarray, at: np.ndarray, index: Index) -> Cases:
+    """The stretches that share enough q-grams with a band of diagonals, from all shared q-grams."""
+    # A band covers two steps, so diagonals up to a step apart always share one.
+    band = (at - position) // BAND
+    text, item, position, band = np.tile(text, 2), np.tile(item, 2), np.tile(position, 2), np.append(band, band - 1)
+    order = np.lexsort((position, band, item, text))
+    text, item, position, band = text[order], item[order], position[order], band[order]
+    new = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(band) != 0))
+    group = np.cumsum(new) - 1
+    span = int(index.lengths.max()) + STRETCH
+    key = group * span + position
+    length = np.minimum(index.lengths, STRETCH)
+    bound = np.array([n - Q + 1 - edit_budget(n) * Q for n in range(STRETCH + 1)])[length]
+    last = np.arange(len(key)) + bound[item] - 1
+    dense = np.flatnonzero(last < len(key))
+    dense = dense[key[last[dense]] - key[dense] <= length[item[dense]] - Q]
+    # Each group's stretches from its first dense place to its last.
+    head = dense[np.append(True, np.diff(group[dense]) != 0)[:len(dense)]]
+    tail = dense[np.append(np.diff(group[dense]) != 0, True)[:len(dense)]]
+    own, final = item[head], (index.lengths - length)[item[head]]
+    low = np.maximum(-((length[own] - Q - position[last[head]]) // STEP), 0)
+    high = np.where(position[tail] >= final, -(-final // STEP), position[tail] // STEP)
+    count = np.maximum(high - low + 1, 0)
+    row = np.repeat(np.arange(len(head)), count)
+    start = np.minimum((low[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STEP, final[row])
+    base = group[head][row] * span + start
+    shared = np.searchsorted(key, base + length[own][row] - Q, "right") - np.searchsorted(key, base)
+    enough = shared >= bound[own][row]
+    head = head[row]
+    return Cases(text[head], item[head], start, band[head] * BAND + start, shared)[enough]
+
+
+def align(cases: Cases, offsets: np.ndarray, data: np.ndarray, index: Index) -> np.ndarray:
+    """The edits between each stretch and its copy."""
+    edits = np.zeros(len(cases.text), int)
+    lengths = np.minimum(index.lengths[cases.item], STRETCH)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        budget = edit_budget(int(length))
+        for k in range(0, len(alike), ALIGNED_AT_ONCE):
+            some = alike[k:k + ALIGNED_AT_ONCE]
+            part = cases[some]
+            place = (part.place - budget)[:, None] + np.arange(length + 2 * BAND + 2 * budget)
+            own = (place >= offsets[part.text][:, None]) & (place < offsets[part.text + 1][:, None])
+            regions = np.where(own, data[np.clip(place, 0, len(data) - 1)], 0)
+            stretches = index.data[(index.begins[part.item] + part.start)[:, None] + np.arange(length)]
+            edits[some] = fewest_edits(stretches, regions)
+    return edits
+
+
 def passages(offsets: np.ndarray, data: np.ndarray, index: Index) -> list[tuple[int, int, int]]:
-    """(text, item, edits) for every stretch of an item found in a slice of texts."""
+    """(text, item, edits of the closest stretch) for every item with a stretch found in a slice of texts."""
     data, offsets = plain(offsets, data)
     hashes = grams(data)
     at = np.flatnonzero(index.table[hashes >> np.uint64(64 - TABLE_BITS)])
@@ -131,43 +198,31 @@ def passages(offsets: np.ndarray, data: np.ndarray, index: Index) -> list[tuple[
         return []
     times = index.first[key + 1] - index.first[key]
     entry = np.repeat(index.first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    stretch = index.stretch[entry]
-    diagonal = np.repeat(at, times) - index.offset[entry] + STRETCH
-    # A band covers two steps, so diagonals up to a step apart always share one.
-    band = np.concatenate([diagonal // BAND, diagonal // BAND - 1])
-    cases, shared = np.unique(np.stack([np.tile(np.repeat(text, times), 2), np.tile(stretch, 2), band]),
-                              axis=1, return_counts=True)
-    lengths = np.array([len(s) for s in index.stretches])
-    budgets = np.array([edit_budget(n) for n in lengths])
-    bound = lengths - Q + 1 - budgets * Q
-    cases = cases[:, shared >= bound[cases[1]]]
-    found = []
-    for length in np.unique(lengths[cases[1]]):
-        some = cases[:, lengths[cases[1]] == length]
-        budget = edit_budget(int(length))
-        begin = some[2] * BAND - STRETCH - budget
-        reach = np.arange(length + 2 * BAND + 2 * budget)
-        place = begin[:, None] + reach
-        own = (place >= offsets[some[0]][:, None]) & (place < offsets[some[0] + 1][:, None])
-        regions = np.where(own, data[np.clip(place, 0, len(data) - 1)], 0)
-        edits = fewest_edits(np.array([index.stretches[s] for s in some[1]]), regions)
-        good = edits <= budget
-        found += zip(some[0][good].tolist(), index.item_of[some[1][good]].tolist(), edits[good].tolist())
-    return found
+    cases = likely_stretches(np.repeat(text, times), index.item[entry], index.position[entry], np.repeat(at, times), index)
+    if not len(cases.text):
+        return []
+    # The stretch that shares most comes first; others are aligned only if their q-grams allow fewer edits.
+    cases = cases[np.lexsort((-cases.shared, cases.item, cases.text))]
+    first = np.append(True, (np.diff(cases.text) != 0) | (np.diff(cases.item) != 0))
+    pair = np.cumsum(first) - 1
+    lengths = np.minimum(index.lengths[cases.item], STRETCH)
+    budgets = np.array([edit_budget(n) for n in range(STRETCH + 1)])[lengths]
+    best = np.minimum(align(cases[first], offsets, data, index), budgets[first] + 1)
+    rest = np.flatnonzero(~first & (-((cases.shared - lengths + Q - 1) // Q) < best[pair]))
+    np.minimum.at(best, pair[rest], align(cases[rest], offsets, data, index))
+    good = best <= budgets[first]
+    return list(zip(cases.text[first][good].tolist(), cases.item[first][good].tolist(), best[good].tolist()))
 
 
 def _search(batches: Iterator[pa.RecordBatch], index, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     own = index.value
     for batch in batches:
         for row, _, offsets, data in text_slices(pc.utf8_lower(batch.column(1)), 1 << 20):
-            best: dict[tuple[int, int], int] = {}
-            for text, item, edits in passages(offsets, data, own):
-                best[text, item] = min(edits, best.get((text, item), edits))
-            if best:
-                ids = batch.column(0).take(pa.array([row + text for text, _ in best]))
+            if found := passages(offsets, data, own):
+                ids = batch.column(0).take(pa.array([row + text for text, _, _ in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.cast(schema.types[0]), pa.array([own.items[item] for _, item in best], schema.types[1]),
-                     pa.array(best.values(), pa.int32())], schema=schema)
+                    [ids.cast(schema.types[0]), pa.array([own.items[item] for _, item, _ in found], schema.types[1]),
+                     pa.array([edits for _, _, edits in found], pa.int32())], schema=schema)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

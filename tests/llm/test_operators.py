@@ -123,6 +123,23 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [main_text(x) for x in (None, "", "<p>", "<", "a")] == ["", "", "", "<", "a"]
 
 
+@pytest.mark.parametrize("length, edits", [(91, 0), (99, 5), (110, 0)])
+def test_passages_are_found_wherever_they_start(spark, length, edits):
+    r = random.Random(7)
+    item = " ".join(prose(r, 90))[:301].strip()
+    rows = []
+    for start in range(len(item) - length + 1):
+        quote = list(item[start:start + length])
+        for place in r.sample(range(length), edits):
+            # No two neighbours are left out: a whole word less would be one more edit, for its space.
+            quote[place] = r.choice(["" if place % 2 else "x", "x", quote[place] + "x"])
+        rows.append((start, " ".join(prose(r, 20)) + " q" + "".join(quote) + "q " + " ".join(prose(r, 20))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(prose(r, 90)))], "item_id int, text string")
+    found = sorted((x.doc_id, x.item_id) for x in benchmark_leaks(docs, benchmark).collect())
+    assert found == [(start, 1) for start, _ in rows]
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="layout no-sidebar"',
                                      'div class="modal"', 'form id="page"'])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
