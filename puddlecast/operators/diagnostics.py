@@ -107,17 +107,29 @@ def late_landings(pulls: DataFrame) -> DataFrame:
     and the digits above it.  There a pull with a 0 is overtaken by those with
     a 1 that landed earlier, which a running count gives.  Every pair meets in
     exactly one group, and the work grows with the number of pulls, not of
-    pairs.  Request times must lie between 1970 and 2112.
+    pairs.  Pulls are only sorted within their landing hour; earlier hours add
+    one count each, so a measure with many pulls is spread over many tasks.
+    Request times must lie between 1970 and 2112.
     """
     placed = (pulls.select("pull_id", "measure_id", _epoch_micros(F.col("pulled_at")).alias("asked"),
                            _epoch_micros(F.col("landed_at")).alias("landed"),
                            F.explode(F.sequence(F.lit(0), F.lit(51))).alias("digit"))
               .withColumn("above", F.expr("shiftright(asked, digit + 1)"))
-              .withColumn("newer", F.expr("shiftright(asked, digit) & 1")))
-    earlier = (Window.partitionBy("measure_id", "digit", "above").orderBy("landed")
+              .withColumn("newer", F.expr("shiftright(asked, digit) & 1"))
+              .withColumn("hour", F.floor(F.col("landed") / 3_600_000_000)))
+    group = ["measure_id", "digit", "above"]
+    hours_before = Window.partitionBy(*group).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (placed.groupBy(*group, "hour").agg(F.sum("newer").alias("n"))
+             .select(*[F.col(c).alias(f"_{c}") for c in (*group, "hour")],
+                     F.sum("n").over(hours_before).alias("before")))
+    same_hour = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*group, "hour")]
+    earlier = (Window.partitionBy(*group, "hour").orderBy("landed")
                .rangeBetween(Window.unboundedPreceding, -1))
-    late = (placed.withColumn("overtaken_by", F.sum("newer").over(earlier))
-            .where((F.col("newer") == 0) & (F.col("overtaken_by") > 0))
+    late = (placed.withColumn("within", F.sum("newer").over(earlier))
+            .where(F.col("newer") == 0)
+            .join(hours.where(F.col("before").isNotNull()), same_hour, "left")
+            .withColumn("overtaken_by", F.coalesce("within", F.lit(0)) + F.coalesce("before", F.lit(0)))
+            .where(F.col("overtaken_by") > 0)
             .groupBy("pull_id").agg(F.sum("overtaken_by").alias("overtaken_by")))
     delay = F.timestamp_diff("MICROSECOND", F.col("pulled_at"), F.col("landed_at"))
     return (pulls.join(late, "pull_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -89,17 +90,26 @@ def test_responses_are_written_as_readings_and_quarantine(spark, tmp_path):
         2: "items_not_array", 3: "unparseable", 4: "not_object", 5: "no_items", 6: "no_body", 7: "http_status"}
 
 
-def test_late_landings_count_every_overtaking_pull(spark):
+@pytest.mark.parametrize("seconds", [300, 30_000])
+def test_late_landings_count_every_overtaking_pull(spark, seconds):
     start = datetime(2025, 1, 1)
     random_ = random.Random(5)
-    rows = [(i, f"m{i % 2}", start + timedelta(seconds=random_.randrange(300)),
-             start + timedelta(seconds=random_.randrange(300))) for i in range(200)]
+    rows = [(i, f"m{i % 2}", start + timedelta(seconds=random_.randrange(seconds)),
+             start + timedelta(seconds=random_.randrange(seconds))) for i in range(200)]
     pulls = spark.createDataFrame(rows, "pull_id long, measure_id string, pulled_at timestamp_ntz, "
                                         "landed_at timestamp_ntz")
     want = {p[0]: n for p in rows if (n := sum(q[1] == p[1] and q[2] > p[2] and q[3] < p[3] for q in rows))}
     assert {r.pull_id: r.overtaken_by for r in DG.late_landings(pulls).collect()} == want
 
 
+def test_late_landings_sort_pulls_only_within_an_hour(spark):
+    pulls = spark.range(9).selectExpr("id pull_id", "'m' measure_id", "timestamp_ntz'2024-01-01' pulled_at",
+                                      "timestamp_ntz'2024-01-02' landed_at")
+    plan = DG.late_landings(pulls)._jdf.queryExecution().analyzed().toString()
+    sorts = re.findall(r"windowspecdefinition\(([^()]*landed#[^()]*), specifiedwindowframe", plan)
+    assert sorts and all("hour#" in columns for columns in sorts)
+
+
 def test_repeated_items_of_a_pull_are_counted(spark):
     rows = [(1, "a", "t", "0"), (1, "a", "t", "0"), (1, "a", "t", None), (1, "b", "t", "1"), (2, "a", "t", "0"),
             (2, "c", None, "1"), (2, "c", None, "1")]
