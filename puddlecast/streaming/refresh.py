@@ -10,7 +10,7 @@ Each micro-batch, in ``foreachBatch``:
 1. reduces its pulls to per-(pull, measure, day) statistics and writes them
    to a state folder keyed by batch id (rewriting a replayed batch), rows
    sorted by run, with a small index of the runs each batch holds (every
-   ``compact_every`` batches the index so far is compacted into one file);
+   ``compact_every`` batches the index so far is compacted into files sorted by run);
 2. finds the units whose last pull landed in this batch, totals them and
    keeps the totals as that batch's state.  Only units with a pull in the
    batch can complete in it, so the request plan and the state are read for
@@ -126,12 +126,12 @@ class RefreshStream:
         return compacted.unionByName(recent)
 
     def _compact_run_index(self, batch_id: int) -> None:
-        """Every ``compact_every`` batches, write the run index up to here as one file."""
+        """Every ``compact_every`` batches, write the run index up to here as files sorted by run."""
         if (batch_id + 1) % self.compact_every or self.run_index.is_published(batch_id):
             return
         path = f"{self.root}/state/run_index/upto={batch_id}"
-        # One file sorted by run: Parquet statistics skip other runs' rows.
-        (self._run_index(batch_id).repartition(1).sortWithinPartitions("run_id")
+        # Each file holds a range of runs: Parquet statistics skip other runs' rows.
+        (self._run_index(batch_id).repartitionByRange("run_id").sortWithinPartitions("run_id")
          .write.mode("overwrite").parquet(path))
         self.run_index.publish(batch_id, path, note=f"run index to batch {batch_id}")
 

@@ -18,6 +18,7 @@ from puddlecast.sources import gauge_service as GS
 from puddlecast.sources import history_store as HS
 from puddlecast.sources import responses as RS
 from puddlecast.sources.tables import Tables
+from puddlecast.streaming.refresh import RefreshStream
 
 
 def test_times_with_a_line_feed_at_the_end_are_rejected(spark):
@@ -110,6 +111,22 @@ def test_late_landings_sort_pulls_only_within_an_hour(spark):
     assert sorts and all("hour#" in columns for columns in sorts)
 
 
+def test_a_compacted_run_index_is_several_files_of_run_ranges(spark, tmp_path, monkeypatch):
+    requests = spark.createDataFrame([], "pull_id long, run_id long, station_id string")
+    stream = RefreshStream(spark, str(tmp_path), requests, spark.range(0), compact_every=1)
+    monkeypatch.setattr(stream, "_run_index", lambda upto: spark.range(1000).selectExpr("id run_id", "0 batch_id"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a thousand rows would fit one file
+    try:
+        stream._compact_run_index(0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = (spark.read.parquet(f"{tmp_path}/state/run_index/upto=0").groupBy(F.input_file_name())
+             .agg(F.min("run_id").alias("low"), F.max("run_id").alias("high"), F.count("*").alias("n")).collect())
+    assert len(files) > 1 and sum(f.n for f in files) == 1000
+    assert all(f.high - f.low + 1 == f.n for f in files)
+
+
 def test_repeated_items_of_a_pull_are_counted(spark):
     rows = [(1, "a", "t", "0"), (1, "a", "t", "0"), (1, "a", "t", None), (1, "b", "t", "1"), (2, "a", "t", "0"),
             (2, "c", None, "1"), (2, "c", None, "1")]
