@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from puddlecast.sources.tables import table_path
 
 from .decontamination import benchmark_leaks
+from .divergence import source_divergence
 from .licenses import license_scan
 from .main_text import extract_main_text
 from .mixing import plan_mix
@@ -18,7 +19,9 @@ from .near_duplicates import near_duplicates
 from .packing import pack_tokens
 from .quality_classifier import in_fold, quality_scores
 from .quality_rules import passes, rule_ledger
+from .ranked_search import best_documents
 from .sharding import assign_shards
+from .url_rules import ALLOW, BLOCK, judge_urls, site_rule
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +79,23 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids, packed into rows of 4,096."""
     return pack_tokens(_table(spark, data_dir, "documents"))
+
+
+# Sites and sections that are decided whatever their addresses say.
+SITES = (site_rule(BLOCK, "net"), site_rule(ALLOW, "example.net", "/en/"), site_rule(BLOCK, "example.com", "/de/"),
+         site_rule(ALLOW, "org", "/fr/"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, judged by their addresses."""
+    return judge_urls(_table(spark, data_dir, "pages"), SITES)
+
+
+def source_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
