@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# A replaced day counts as changed when its total moves by more than this.
-MOVED_MM = 1e-6
-
 from puddlecast.functions import parse as P
 from puddlecast.sources.tables import conform
 
+# A replaced day counts as changed when its total moves by more than this.
+MOVED_MM = 1e-6
+
 KEYS = ["station_id", "date"]
 HISTORY_COLUMNS = "station_id string, date date, rainfall_mm double"
 
@@ -162,8 +162,9 @@ def history_gaps(history: DataFrame) -> DataFrame:
 def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> DataFrame:
     """What each refresh unit added, replaced and rejected when applied in order of request time.
 
-    ``totals`` are unit daily totals, ``checks`` all pulls with the ``reason``
-    they are rejected for.  A day counts as ``changed`` when its value moves by
+    ``totals`` are unit daily totals, ``checks`` all pulls and whether each is
+    ``accepted`` itself; one that is only left out with its unit is not rejected.
+    A day counts as ``changed`` when its value moves by
     more than ``MOVED_MM``; NaN equals NaN, and null differs from any number.
     """
     earlier = Window.partitionBy("station_id", "date").orderBy("pulled_at", "run_id")
@@ -177,7 +178,7 @@ def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> Data
         F.count_if(~known).alias("added"), F.count_if(known).alias("updated"), F.count_if(known & moved).alias("changed"))
     units = checks.groupBy("run_id", "station_id").agg(
         F.max("pulled_at").alias("pulled_at"), F.count("*").alias("pulls"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+        F.count_if(~F.col("accepted")).alias("rejected"))
     return (units.join(changes, ["run_id", "station_id"], "left")
             .fillna(0, ["added", "updated", "changed"]))
 

@@ -15,11 +15,13 @@ from puddlecast.operators import daily as D
 from puddlecast.operators import diagnostics as DG
 from puddlecast.operators import features as FT
 from puddlecast.operators import history as H
+from puddlecast.operators import known as K
 from puddlecast.operators import model as M
 from puddlecast.operators import observations as O
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.operators import validation as V
 from puddlecast.plans import jobs as J
 from puddlecast.session import checkpointed, scratch_path
 from puddlecast.sources import gauge_service as GS
@@ -483,6 +485,33 @@ def evaluate_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.evaluate(S.score(training_set(spark, data_dir), trained.linear))
 
 
+def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the classifier does on each month when it is fitted on the months before."""
+    return V.forward_validation(checkpointed(training_set(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- what was known when
+
+def _known_spans(spark: SparkSession, data_dir: str, by_day: bool) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return checkpointed(K.known_spans(t.daily_history, unit_daily_totals(spark, data_dir), t.gauge_pulls, by_day))
+
+
+def published_conditions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """The condition each station's report showed on every past day, and whether later data overturned it."""
+    landed = F.to_date("landed_at")
+    first, last = Tables(spark, data_dir).gauge_pulls.agg(F.min(landed), F.max(landed)).first()
+    return K.published_conditions(_known_spans(spark, data_dir, by_day=True), F.lit(first).cast("date"),
+                                  F.lit(last).cast("date"), fixed_model(spark, data_dir, model_id))
+
+
+def training_set_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation with the features that were known when it was made."""
+    spans = _known_spans(spark, data_dir, by_day=False)
+    last = spans.agg(F.to_date(F.max("known_from"))).first()[0]
+    return K.features_as_known(spans, parse_observations(spark, data_dir), F.lit(last).cast("date"))
+
+
 # ---------------------------------------------------------------- report
 
 def decode_condition(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:

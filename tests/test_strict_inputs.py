@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from puddlecast.functions import parse as P
 from puddlecast.operators import diagnostics as DG
 from puddlecast.operators import history as H
+from puddlecast.operators import pulls as PL
 from puddlecast.operators import model as M
 from puddlecast.plans import catalog, jobs
 from puddlecast.sources import gauge_service as GS
@@ -169,13 +170,26 @@ def test_the_refresh_log_follows_request_order(spark):
          (4, "s", date(2025, 1, 2), nan, 20), (1, "n", day, 0.0, 1)],
         "run_id long, station_id string, date date, rainfall_mm double, pulled_at long")
     checks = spark.createDataFrame(
-        [(2, "s", 20, None), (1, "s", 30, None), (3, "s", 20, None), (4, "s", 20, None), (1, "n", 1, None),
-         (5, "s", 40, "bad_mode"), (5, "s", 41, None)], "run_id long, station_id string, pulled_at long, reason string")
+        [(2, "s", 20, True), (1, "s", 30, True), (3, "s", 20, True), (4, "s", 20, True), (1, "n", 1, True),
+         (5, "s", 40, False), (5, "s", 41, True)], "run_id long, station_id string, pulled_at long, accepted boolean")
     assert sorted(map(tuple, H.refresh_log(stored, totals, checks).collect())) == [
         (1, "n", 1, 1, 0, 0, 1, 1), (1, "s", 30, 1, 0, 0, 1, 1), (2, "s", 20, 1, 0, 0, 1, 0),
         (3, "s", 20, 1, 0, 1, 0, 0), (4, "s", 20, 1, 0, 0, 1, 0), (5, "s", 41, 2, 1, 0, 0, 0)]
 
 
+def test_a_good_pull_of_a_failed_unit_is_not_counted_as_rejected(spark):
+    pulls = spark.createDataFrame(
+        [(1, 7, "s", "latest", 1, None, None, date(2025, 1, 2), 10, 200, 9), (2, 7, "s", "latest", 1, None, None, date(2025, 1, 2), 11, 503, 9)],
+        "pull_id long, run_id long, station_id string, mode string, days int, start_date string, end_date string, "
+        "as_of date, pulled_at long, http_status int, item_limit int")
+    readings = spark.createDataFrame([], "pull_id long, measure_id string, date_time string, value string")
+    checks = PL.pull_checks(pulls, PL.pull_day_stats(readings))
+    assert [r.reason for r in checks.orderBy("pull_id").collect()] == ["unit", "status"]
+    none = spark.createDataFrame([], "run_id long, station_id string, date date, rainfall_mm double, pulled_at long")
+    assert [tuple(r) for r in H.refresh_log(none.select("station_id", "date", "rainfall_mm"), none, checks).collect()] == [
+        (7, "s", 11, 2, 1, 0, 0, 0)]
+
+
 def test_logged_additions_account_for_every_new_history_row(spark, sf001):
     added = catalog.refresh_run_log(spark, sf001).agg(F.sum("added")).first()[0]
     assert added == catalog.replay_all_runs(spark, sf001).count() - catalog.load_history(spark, sf001).count()
