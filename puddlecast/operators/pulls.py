@@ -66,11 +66,14 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
     """Per (pull_id, measure_id, day): row counts, bad times and exact-sum parts.
 
     ``day`` is the UTC date of a well-formed time, null for the rows without
-    one.  ``valid`` counts rows with a time and a value (NaN included).
+    one.  ``valid`` counts rows with a time and a value (NaN included).  Rows
+    with a malformed time are grouped by its text, ``bad_text``: they are rare,
+    and all other rows keep fixed-width buffers (a hash aggregate).
     """
     r = parsed_readings(readings)
     valid = F.col("ts").isNotNull() & F.col("value_d").isNotNull()
-    return (r.groupBy("pull_id", "measure_id", F.to_date("ts").alias("day"))
+    return (r.groupBy("pull_id", "measure_id", F.to_date("ts").alias("day"),
+                      F.when(F.col("malformed"), F.col("date_time")).alias("bad_text"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("malformed")).alias("bad_times"),
                  F.count_if(valid).alias("valid"),
@@ -82,27 +85,16 @@ def pull_day_stats(readings: DataFrame) -> DataFrame:
 
 
 def pull_stats(day_stats: DataFrame) -> DataFrame:
-    """Per pull: landed rows, malformed times and time span."""
+    """Per pull: landed rows, malformed times, the first of them in text order, and time span."""
     return (day_stats.groupBy("pull_id")
             .agg(F.sum("rows").alias("rows"),
                  F.sum("bad_times").alias("bad_times"),
+                 F.min("bad_text").alias("first_bad"),
                  F.min("first_ts").alias("first_time"),
                  F.max("last_ts").alias("last_time")))
 
 
-def bad_time_examples(readings: DataFrame) -> DataFrame:
-    """Per pull with a malformed time: the first such text in text order.
-
-    Kept apart from :func:`pull_day_stats` so the readings aggregate keeps
-    fixed-width buffers (a hash aggregate); malformed rows are rare, so this
-    aggregates only a filtered few.
-    """
-    return (readings.where(P.is_malformed_instant(F.col("date_time")))
-            .groupBy("pull_id").agg(F.min("date_time").alias("first_bad")))
-
-
-def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = None,
-                examples: DataFrame | None = None) -> DataFrame:
+def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = None) -> DataFrame:
     """Every pull with its window, flags, first rejection reason and unit verdict.
 
     Flags: ``status_failed`` (http_status not 200), ``bad_mode``,
@@ -110,15 +102,11 @@ def pull_checks(pulls: DataFrame, day_stats: DataFrame, usable: str | None = Non
     time).  A unit (run_id, station_id) is used only if all its pulls pass;
     ``unit_ok`` says so and ``unit_pulled_at`` is the unit's latest request.
     When ``usable`` names a boolean column (a response check), it replaces
-    the status check.  ``examples`` (from :func:`bad_time_examples`) fills
-    the first malformed time of pulls rejected for it.
+    the status check.  ``example`` is the first malformed time of pulls
+    rejected for it.
     """
     stats = pull_stats(day_stats)
     p = with_window(pulls).join(stats, "pull_id", "left")
-    if examples is not None:
-        p = p.join(examples, "pull_id", "left")
-    else:
-        p = p.withColumn("first_bad", F.lit(None).cast("string"))
     rows = F.coalesce(F.col("rows"), F.lit(0))
     status_ok = F.col(usable) if usable else (F.col("http_status") == 200)
     status_failed = F.coalesce(~status_ok, F.lit(True))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from puddlecast.operators import daily as D
 from puddlecast.operators import features as FT
@@ -52,27 +53,24 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
         first, last = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
         readings = (readings.where(F.col("pull_id").between(first, last))
                     .join(pulls.select("pull_id"), "pull_id", "left_semi"))
-    day_stats = PL.pull_day_stats(readings)
-    checks = PL.pull_checks(pulls, day_stats, examples=PL.bad_time_examples(readings))
+    day_stats = checkpointed(PL.pull_day_stats(readings))
+    checks = PL.pull_checks(pulls, day_stats)
     totals = D.unit_totals(pulls, day_stats)
     note = f"refresh run={run_id if run_id is not None else 'all'}"
-    months, before = None, stored
+    months = None
     if stored is None:
         previous = store.latest()
         if previous is None:
             raise ValueError("the store has no version to refresh; pass the stored history")
-        # Totals are one row per unit-day; checkpointing them keeps the
-        # readings from being scanned twice (months, then the merge).
-        totals = checkpointed(totals)
         month = F.date_format("date", "yyyy-MM")
         months = [r[0] for r in totals.select(month).distinct().collect()]
         stored = H.conform_history(store.read(int(previous.version), months=months)).rows
-        # The change counts cover whole stations, so they see every month.
-        before = H.conform_history(store.read(int(previous.version))).rows
     merged = H.upsert(stored, totals)
     version = store.write(merged, note=note, months=months)
     published = H.conform_history(store.read(version)).rows
-    changes = H.upsert_changes(before, D.keep_last_unit(totals))
+    changes = H.upsert_changes(stored, D.keep_last_unit(totals))
+    if months is not None:
+        changes = over_all_months(changes, station_rows(store, int(previous.version)))
     written = {}
     for name, report in (("changes", changes), ("rejected", PL.rejected_pulls(checks))):
         path = f"{store.root}/reports/{name}-{version}"
@@ -81,6 +79,24 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
     return RefreshResult(published, written["changes"], written["rejected"], version, totals)
 
 
+def station_rows(store: HS.HistoryStore, version: int) -> DataFrame:
+    """How many days each station has in a version: as its refresh reported, or else counted."""
+    try:
+        report = store.spark.read.parquet(f"{store.root}/reports/changes-{version}")
+        return report.select("station_id", F.col("merged_rows").alias("held"))
+    except AnalysisException:
+        rows = H.conform_history(store.read(version)).rows
+        return rows.groupBy("station_id").agg(F.count("*").alias("held"))
+
+
+def over_all_months(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """Changes that were counted in some months, with each station's rows of all months."""
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (held.join(changes.select("station_id", "added", "updated"), "station_id", "full")
+            .select("station_id", F.coalesce("held", F.lit(0)).alias("stored_rows"), count("added"), count("updated"))
+            .withColumn("merged_rows", F.col("stored_rows") + F.col("added")))
+
+
 def train(spark: SparkSession, training_rows: DataFrame, model_path: str,
           features=FT.FEATURES, keep_classes=None) -> M.TrainedModel:
     """Fit the classifier and save it with its feature list and class codes."""

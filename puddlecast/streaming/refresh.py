@@ -174,7 +174,7 @@ class RefreshStream:
         unit_pulls = (self._read_state("pulls", held).join(done_pulls, "pull_id", "left_semi")
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
         day_stats = (self._read_state("days", held).join(done_pulls, "pull_id", "left_semi")
-                     .dropDuplicates(["pull_id", "measure_id", "day"]).drop("batch_id", "run_id"))
+                     .dropDuplicates(["pull_id", "measure_id", "day", "bad_text"]).drop("batch_id", "run_id"))
         self._write_state(D.unit_totals(unit_pulls, day_stats), "totals", batch_id)
         totals = self._batch_state("totals", batch_id)
 
