@@ -159,6 +159,11 @@ def history_gaps(history: DataFrame) -> DataFrame:
                     (F.datediff("date", "prev") - 1).cast("int").alias("missing_days")))
 
 
+def moved(old: F.Column, new: F.Column) -> F.Column:
+    """Whether a value moved by more than ``MOVED_MM``; NaN equals NaN, and null differs from any number."""
+    return ~old.eqNullSafe(new) & F.coalesce(F.abs(new - old) > MOVED_MM, F.lit(True))
+
+
 def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> DataFrame:
     """What each refresh unit added, replaced and rejected when applied in order of request time.
 
@@ -171,11 +176,10 @@ def refresh_log(stored: DataFrame, totals: DataFrame, checks: DataFrame) -> Data
     held = stored.select("station_id", "date", F.struct("rainfall_mm").alias("held"))
     days = (totals.join(held, ["station_id", "date"], "left")
             .withColumn("before", F.coalesce(F.lag(F.struct("rainfall_mm")).over(earlier), "held")))
-    old, new = F.col("before.rainfall_mm"), F.col("rainfall_mm")
-    moved = ~old.eqNullSafe(new) & F.coalesce(F.abs(new - old) > MOVED_MM, F.lit(True))
+    change = moved(F.col("before.rainfall_mm"), F.col("rainfall_mm"))
     known = F.col("before").isNotNull()
     changes = days.groupBy("run_id", "station_id").agg(
-        F.count_if(~known).alias("added"), F.count_if(known).alias("updated"), F.count_if(known & moved).alias("changed"))
+        F.count_if(~known).alias("added"), F.count_if(known).alias("updated"), F.count_if(known & change).alias("changed"))
     units = checks.groupBy("run_id", "station_id").agg(
         F.max("pulled_at").alias("pulled_at"), F.count("*").alias("pulls"),
         F.count_if(~F.col("accepted")).alias("rejected"))

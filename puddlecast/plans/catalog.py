@@ -8,7 +8,7 @@ features) and can be overridden by keyword.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puddlecast.operators import daily as D
@@ -22,6 +22,7 @@ from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
 from puddlecast.operators import validation as V
+from puddlecast.operators import versions as VR
 from puddlecast.plans import jobs as J
 from puddlecast.session import checkpointed, scratch_path
 from puddlecast.sources import gauge_service as GS
@@ -201,14 +202,62 @@ def refresh_run_log(spark: SparkSession, data_dir: str, root: str | None = None)
 def history_month_rewrite(spark: SparkSession, data_dir: str, as_of: str = "2025-11-02",
                           store_root: str | None = None) -> DataFrame:
     """The months of a history version that one day's runs refreshed, rewriting only the months they touch."""
-    t = Tables(spark, data_dir)
     store = HS.HistoryStore(spark, store_root or scratch_path(spark, "history"))
     store.write(load_history(spark, data_dir), note="stored history")
+    done = J.refresh(spark, None, *_pulls_of_day(spark, data_dir, as_of), store)
+    return H.month_summary(done.merged, done.totals)
+
+
+def _pulls_of_day(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """All pulls of the units that have one for this day, and their readings."""
+    t = Tables(spark, data_dir)
     units = t.gauge_pulls.where(F.col("as_of") == F.lit(as_of).cast("date")).select("run_id", "station_id").distinct()
     pulls = t.gauge_pulls.join(units, ["run_id", "station_id"], "left_semi")
-    readings = t.gauge_readings.join(pulls.select("pull_id"), "pull_id", "left_semi")
-    done = J.refresh(spark, None, pulls, readings, store)
-    return H.month_summary(done.merged, done.totals)
+    return pulls, t.gauge_readings.join(pulls.select("pull_id"), "pull_id", "left_semi")
+
+
+def history_version_changes(spark: SparkSession, data_dir: str, old: str = "2025-11-16", new: str = "2025-12-14",
+                            store_root: str | None = None) -> DataFrame:
+    """The station-days that were added, changed or removed between the versions of two days.
+
+    The version of a day holds all units whose pulls are for that day or earlier.
+    The later version is written only in the months that the units in between touch.
+    """
+    dates = sorted([old, new])
+    store = HS.HistoryStore(spark, store_root or scratch_path(spark, "history"))
+    units = Tables(spark, data_dir).gauge_pulls.groupBy("run_id", "station_id").agg(F.max("as_of").alias("as_of"))
+    totals = checkpointed(unit_daily_totals(spark, data_dir).join(units, ["run_id", "station_id"]))
+    stored = load_history(spark, data_dir)
+    upto = [totals.where(F.col("as_of") <= F.lit(d).cast("date")) for d in dates]
+    versions = {dates[0]: store.write(H.upsert(stored, upto[0]), note=f"as of {dates[0]}", digest=True)}
+    between = upto[1].where(F.col("as_of") > F.lit(dates[0]).cast("date"))
+    months = [r[0] for r in between.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    if months:
+        versions[dates[1]] = store.write(H.upsert(stored, upto[1]), note=f"as of {dates[1]}", digest=True, months=months)
+    return VR.version_changes(store, versions[old if old in versions else dates[0]], versions.get(new, versions[dates[0]]))
+
+
+def retire_history_versions(spark: SparkSession, data_dir: str, keep: int = 7) -> DataFrame:
+    """The copies of each month that one version a day would write, and which of them no kept version needs."""
+    pulls = Tables(spark, data_dir).gauge_pulls
+    days = pulls.select("as_of").distinct().select(
+        "as_of", F.row_number().over(Window.orderBy("as_of")).alias("version"))
+    versions = checkpointed(days)
+    units = pulls.select("run_id", "station_id", "as_of").distinct().join(versions, "as_of")
+    batches = unit_daily_totals(spark, data_dir).join(units, ["run_id", "station_id"]).select(
+        "station_id", "date", "version").distinct()
+    return VR.month_copies(load_history(spark, data_dir), batches, versions.count(), keep)
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str, as_of: str = "2025-11-02",
+                          store_root: str | None = None) -> DataFrame:
+    """The stored feature table after one day's refreshes, recomputed only where changed days reach."""
+    store = HS.HistoryStore(spark, store_root or scratch_path(spark, "features"))
+    history = load_history(spark, data_dir)
+    table = J.stored_features(store, store.write(FT.add_rolling_features(history), note="stored features",
+                                                 extra_columns=tuple(FEATURE_COLUMNS)))
+    pulls, readings = _pulls_of_day(spark, data_dir, as_of)
+    return J.refresh_features(store, table, D.keep_last_unit(D.unit_daily_totals(pulls, readings)))
 
 
 def plan_repulls(spark: SparkSession, data_dir: str) -> DataFrame:

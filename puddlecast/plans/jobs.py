@@ -20,6 +20,7 @@ from puddlecast.operators import model as M
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.operators import versions as VR
 from puddlecast.session import checkpointed
 from puddlecast.sources import history_store as HS
 
@@ -97,6 +98,33 @@ def over_all_months(changes: DataFrame, held: DataFrame) -> DataFrame:
             .withColumn("merged_rows", F.col("stored_rows") + F.col("added")))
 
 
+def stored_features(store: HS.HistoryStore, version: int, months=None) -> DataFrame:
+    """A published feature table, or some of its months, with typed dates."""
+    return store.read(version, months).select("station_id", F.to_date("date").alias("date"), "rainfall_mm", *FT.FEATURES)
+
+
+def refresh_features(store: HS.HistoryStore, table: DataFrame, totals: DataFrame) -> DataFrame:
+    """Bring the newest published feature table up to date with new daily totals.
+
+    ``table`` is that version and ``totals`` has one row per station-day.  Only
+    rows that a changed day reaches are computed again, and only their months are
+    written.  Returns the new version, with ``recomputed`` for those rows; when no
+    value changes, no version is written.
+    """
+    totals = checkpointed(totals.select("station_id", "date", "rainfall_mm"))
+    held = table.select("station_id", "date", "rainfall_mm")
+    changed = checkpointed(VR.changes(held.join(totals, ["station_id", "date"], "left_semi"), totals)
+                           .select("station_id", "date", F.col("new_mm").alias("rainfall_mm")))
+    reached = checkpointed(VR.reached_rows(H.upsert(held, changed), changed))
+    months = [r[0] for r in reached.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    previous = int(store.latest().version)
+    if months:
+        rows = VR.with_rows_replaced(stored_features(store, previous, months), reached, "recomputed")
+        store.write(rows, note="refreshed features", extra_columns=tuple(FT.FEATURES), months=months)
+    return VR.with_rows_replaced(stored_features(store, int(store.latest().version)), reached, "recomputed").select(
+        "station_id", "date", "rainfall_mm", *FT.FEATURES, "recomputed")
+
+
 def train(spark: SparkSession, training_rows: DataFrame, model_path: str,
           features=FT.FEATURES, keep_classes=None) -> M.TrainedModel:
     """Fit the classifier and save it with its feature list and class codes."""

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST_SCHEMA = ("version bigint, path string, rows bigint, committed_at string, note string, "
-                   "parts array<string>, row_schema string")
+                   "parts array<string>, row_schema string, digests map<string, string>")
 
 MONTH_FOLDER = re.compile(r"month=(\d{4}-\d{2})/?$")
 
@@ -106,13 +106,26 @@ class HistoryStore:
             return {month_of(p): p for p in rec.parts}
         return _written_months(self.spark, rec.path)
 
+    def month_digests(self, version: int) -> dict[str, str]:
+        """Month to digest, for the months that were written with one."""
+        return self.records()[version].digests or {}
+
+    def unneeded_folders(self, keep: int) -> list[str]:
+        """The month folders that none of the ``keep`` newest versions holds, to be cleared by whoever runs the storage.
+
+        Versions that were published without a list of months are left alone.
+        """
+        ids = sorted(self.records())
+        held = {p for v in ids[-keep:] for p in self.records()[v].parts or ()}
+        return sorted({p for v in ids[:-keep] for p in self.records()[v].parts or ()} - held)
+
     def next_version(self) -> int:
         rec = self.latest()
         return 1 if rec is None else int(rec.version) + 1
 
     def write(self, history: DataFrame, version: int | None = None, note: str = "",
               extra_columns: tuple[str, ...] = (), before_publish=None,
-              months=None) -> int:
+              months=None, digest: bool = False) -> int:
         """Write ``history`` as a new version and publish it; returns the version.
 
         Rows are stored with ``date`` as ``yyyy-MM-dd`` text and a
@@ -122,7 +135,9 @@ class HistoryStore:
 
         With ``months`` (``yyyy-MM`` texts), ``history`` holds the whole new
         content of those months only: they are written, and every other
-        month is carried over from the newest version below this one.
+        month is carried over from the newest version below this one.  With
+        ``digest`` each written month's digest is recorded, so that later
+        readers can tell equal months without reading them.
         """
         if version is None:
             version = self.next_version()
@@ -139,25 +154,30 @@ class HistoryStore:
             F.lit(written_at).cast("timestamp_ntz").alias("written_at"),
             F.date_format("date", "yyyy-MM").alias("month"))
         folders: dict[str, str] = {}
+        digests: dict[str, str] = {}
         if months is not None and previous is not None:
             months = set(months)
+            digests = {m: d for m, d in self.month_digests(int(previous.version)).items() if m not in months}
             folders = {m: f for m, f in self.month_folders(int(previous.version)).items()
                        if m not in months}
             out = out.where(F.col("month").isin(sorted(months)))
         # Months go to tasks by size: small ones together, a large one to several.
         (out.hint("rebalance", F.col("month")).sortWithinPartitions("station_id", "date")
          .write.mode("overwrite").partitionBy("month").parquet(path))
-        folders.update(_written_months(self.spark, path))
+        written = _written_months(self.spark, path)
+        folders.update(written)
+        if digest and written:
+            digests.update(row_digests(self.spark.read.option("basePath", path).parquet(*written.values())))
         if before_publish is not None:
             before_publish(version)
         self.publish(version, path, None, note, written_at,
                      parts=[folders[m] for m in sorted(folders)],
-                     row_schema=out.drop("month").schema)
+                     row_schema=out.drop("month").schema, digests=digests or None)
         return version
 
     def publish(self, version: int, path: str, rows: int | None = None, note: str = "",
                 at: datetime | None = None, parts: list[str] | None = None,
-                row_schema: StructType | None = None) -> None:
+                row_schema: StructType | None = None, digests: dict[str, str] | None = None) -> None:
         """Make a fully written folder the version ``version`` (one manifest record).
 
         ``parts`` lists the month folders of the version and ``row_schema``
@@ -167,11 +187,18 @@ class HistoryStore:
         at = at or datetime.now(timezone.utc).replace(tzinfo=None)
         schema_text = None if row_schema is None else row_schema.json()
         record = self.spark.createDataFrame(
-            [(version, path, rows, at.isoformat(), note, parts, schema_text)], MANIFEST_SCHEMA)
+            [(version, path, rows, at.isoformat(), note, parts, schema_text, digests)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
         self.records()[version] = record.collect()[0]
 
 
+def row_digests(rows: DataFrame) -> dict[str, str]:
+    """Month to a digest of its station-days and values, whatever their order; one short text per month is read back."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), "station_id", "date", "rainfall_mm").cast("decimal(38,0)")) for seed in (1, 2)]
+    digest = F.concat_ws(":", F.count("*"), *sums)
+    return dict(map(tuple, rows.groupBy(F.col("month").cast("string")).agg(digest).collect()))
+
+
 def _written_months(spark: SparkSession, path: str) -> dict[str, str]:
     """Month to folder for the month folders of a written version folder.
 
