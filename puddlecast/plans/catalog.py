@@ -21,6 +21,7 @@ from puddlecast.operators import observations as O
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.operators import summaries as SM
 from puddlecast.operators import validation as V
 from puddlecast.operators import versions as VR
 from puddlecast.plans import jobs as J
@@ -84,6 +85,13 @@ def daily_rain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.daily_quantiles(load_history(spark, data_dir))
 
 
+def period_rain_quantiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How wet a day gets in each basin over any span of months, from summaries stored at ``path``."""
+    path = path or scratch_path(spark, "rain-summaries")
+    SM.monthly_summaries(load_history(spark, data_dir), Tables(spark, data_dir).gauge_stations).write.parquet(path)
+    return SM.span_quantiles(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- scoring
 
 def fixed_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> S.LinearModel:
