@@ -39,6 +39,11 @@ BAND = 8
 TABLE_BITS = 20
 BLOCK_BYTES = 8 << 20
 ALIGNED_AT_ONCE = 1 << 13
+# Shared q-grams that are compared at once; texts and items with the same few words over and over share very many.
+PAIRS_AT_ONCE = 1 << 20
+# Repeats of up to so many characters are looked for in such texts, and so much of each end of a repetition is searched.
+LONGEST_REPEAT = 64
+REPEAT_EDGE = 256
 
 _SIGN = np.ones(256, bool)
 _SIGN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -184,6 +189,32 @@ def align(cases: Cases, offsets: np.ndarray, data: np.ndarray, index: Index) ->
     return edits
 
 
+def inside_repetitions(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Whether each place lies deep inside a repetition of a few characters.
+
+    Whatever stands there stands near the start of the repetition as well.
+    """
+    inside = np.zeros(len(data), bool)
+    for period in range(1, LONGEST_REPEAT + 1):
+        same = data[period:] == data[:-period]
+        across = (offsets[1:-1, None] - 1 - np.arange(period)).ravel()  # no repetition goes on in the next text
+        same[across[(across >= 0) & (across < len(same))]] = False
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], same, [False]))))
+        for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2), axis=1)[:, 0] > 2 * REPEAT_EDGE]:
+            inside[start + REPEAT_EDGE:end - REPEAT_EDGE] = True
+    return inside
+
+
+def windows(at: np.ndarray, times: np.ndarray) -> Iterator[slice]:
+    """Ranges of places with a bounded number of pairs; each reaches back far enough to hold every stretch whole."""
+    if not len(at):
+        return
+    block = (np.cumsum(times) - times) // PAIRS_AT_ONCE
+    begins = np.flatnonzero(np.append(True, np.diff(block) > 0))
+    for begin, end in zip(begins, [*begins[1:], len(at)]):
+        yield slice(int(np.searchsorted(at, at[begin] - REPEAT_EDGE)), int(end))
+
+
 def passages(offsets: np.ndarray, data: np.ndarray, index: Index) -> list[tuple[int, int, int]]:
     """(text, item, edits of the closest stretch) for every item with a stretch found in a slice of texts."""
     data, offsets = plain(offsets, data)
@@ -194,9 +225,20 @@ def passages(offsets: np.ndarray, data: np.ndarray, index: Index) -> list[tuple[
     text = np.searchsorted(offsets, at, "right") - 1
     inside = at + Q <= offsets[text + 1]
     at, key, text = at[inside], key[inside], text[inside]
-    if not len(at):
-        return []
     times = index.first[key + 1] - index.first[key]
+    if times.sum() > PAIRS_AT_ONCE:
+        edge = ~inside_repetitions(offsets, data)[at]
+        at, key, text, times = at[edge], key[edge], text[edge], times[edge]
+    best: dict[tuple[int, int], int] = {}
+    for part in windows(at, times):
+        for found, item, edits in closest(at[part], key[part], text[part], times[part], offsets, data, index):
+            best[found, item] = min(edits, best.get((found, item), edits))
+    return [(*pair, edits) for pair, edits in sorted(best.items())]
+
+
+def closest(at: np.ndarray, key: np.ndarray, text: np.ndarray, times: np.ndarray, offsets: np.ndarray, data: np.ndarray,
+            index: Index) -> list[tuple[int, int, int]]:
+    """The same among these places, of which each shares ``times`` q-grams with the items."""
     entry = np.repeat(index.first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
     cases = likely_stretches(np.repeat(text, times), index.item[entry], index.position[entry], np.repeat(at, times), index)
     if not len(cases.text):

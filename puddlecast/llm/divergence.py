@@ -31,6 +31,7 @@ COUNTED_BYTES = 16 << 20
 # Counts that are encoded together, and how many sources decide the order of their words.
 CHUNK_COUNTS = 1 << 18
 ORDERING_SOURCES = 16
+SLICES = 64
 # A share of all words, in parts per billion, is worked out in two steps, so that no product overflows.
 STEPS = (100_000, 10_000)
 
@@ -208,10 +209,14 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
                        "languages")
     # An empty chunk for each language gives its pairs a value of 0 where it keeps no terms.
     none = languages.select("lang", *(F.array().cast(chunks.schema[c].dataType).alias(c) for c in chunks.columns[1:]))
-    ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    best = (F.desc("value"), "item")
+    ranked = Window.partitionBy("lang", "source", "part").orderBy(*best)
+    # A large source has terms from every chunk; most drop out in slices, before they meet in one task.
+    sliced = Window.partitionBy("lang", "source", "part", F.pmod(F.xxhash64("item"), F.lit(SLICES))).orderBy(*best)
+    wanted = (F.col("part") == "pair") | (F.col("rank") <= most_terms)
     return (chunks.union(none).join(languages, "lang")
             .mapInArrow(partial(_compare, most_terms=most_terms),
                         "lang string, source string, part string, item string, value long")
             .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-            .withColumn("rank", F.row_number().over(ranked))
-            .where((F.col("part") == "pair") | (F.col("rank") <= most_terms)))
+            .withColumn("rank", F.row_number().over(sliced)).where(wanted)
+            .withColumn("rank", F.row_number().over(ranked)).where(wanted))

@@ -2,14 +2,19 @@
 
 Words are compared in lower case with single spaces between them.  Each license
 of which a keyword occurs is searched with its signatures, from explicit
-identifiers down to bare names; a text without any keyword is passed over.  Where detections overlap, the stronger form wins, and a
-detection inside a kept one of another license is suppressed, so the lesser
-general public license is not also taken for the general one.
+identifiers down to bare names; a text without any keyword is passed over.
+
+Every signature has a priority: the form of the statement counts first, then
+whether the license is named with its version.  Detections are taken in that
+order, the longer first among equals, and one that overlaps a stronger one is
+suppressed.  So the lesser general public license is not also taken for the
+general one, nor version 3 of a license for the license without a version.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,12 +30,13 @@ BASE_PHRASES = {
 }
 
 # Label: (keywords, pattern of the license's name), in words as compared.  Whatever the pattern matches holds one of
-# the keywords, which are parted by |.
+# the keywords, which are parted by |.  A label without a version is that of a license named without one.
 LICENSES = {
     "agpl-3.0": ("affero|agpl", r"(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?|agpl ?v?3(?: 0)?"),
     "apache-1.1": ("apache", r"apache (?:software )?license (?:version |v )?1 1"),
     "apache-2.0": ("apache", r"apache (?:software )?license(?: version| v)? ?2(?: 0)?|apache 2 0"),
     "artistic-2.0": ("artistic", r"artistic license(?: (?:version )?2(?: 0)?)?"),
+    "bsd": ("bsd", r"(?:original |4 clause )?bsd(?: style)? license"),
     "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: license)?"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     "bsl-1.0": ("boost", r"boost software license(?: (?:version )?1 0)?"),
@@ -48,13 +54,19 @@ LICENSES = {
     "epl-2.0": ("eclipse", r"eclipse public license (?:version |v ?)?2(?: 0)?"),
     "eupl-1.2": ("european union", r"european union public licen[cs]e(?: (?:version |v ?)?1 2)?"),
     "gfdl-1.3": ("free documentation", r"(?:gnu )?free documentation license(?: version 1 3)?"),
-    "gpl-2.0": ("general public", r"(?:gnu )?general public license(?: as published by the free software foundation)?"
-                                  r"(?: either)? (?:version |v ?)2(?: 0)?"),
-    "gpl-3.0": ("general public", r"(?:gnu )?general public license(?: as published by the free software foundation)?"
-                                  r"(?: either)? (?:version |v ?)3(?: 0)?"),
+    "gpl": ("gpl", r"(?:gnu )?gpl"),
+    "gpl-1.0": ("gpl|general public", r"(?:gnu )?gpl ?v?1(?: 0)?|(?:gnu )?general public license (?:version |v ?)1(?: 0)?"),
+    "gpl-2.0": ("gpl|general public", r"(?:gnu )?gpl ?(?:version ?|v ?)?2(?: 0)?(?: only| or later)?|(?:gnu )?general public license"
+                                      r"(?: as published by the free software foundation)?(?: either)? (?:version |v ?)2(?: 0)?"),
+    "gpl-3.0": ("gpl|general public", r"(?:gnu )?gpl ?(?:version ?|v ?)?3(?: 0)?(?: only| or later)?|(?:gnu )?general public license"
+                                      r"(?: as published by the free software foundation)?(?: either)? (?:version |v ?)3(?: 0)?"),
     "isc": ("isc license", r"isc license"),
-    "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public license (?:version |v ?)2 1"),
-    "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public license(?: (?:version |v ?)3(?: 0)?)?"),
+    "lgpl": ("lgpl", r"(?:gnu )?lgpl"),
+    "lgpl-2.0": ("lgpl|library general", r"(?:gnu )?lgpl ?(?:version ?|v ?)?2(?: 0)?(?: only| or later)?|(?:gnu )?library general public license"
+                                         r"(?: (?:version |v ?)2(?: 0)?)?"),
+    "lgpl-2.1": ("lgpl|lesser", r"(?:gnu )?lgpl ?(?:version ?|v ?)?2 1(?: only| or later)?|(?:gnu )?lesser general public license (?:version |v ?)2 1"),
+    "lgpl-3.0": ("lgpl|lesser", r"(?:gnu )?lgpl ?(?:version ?|v ?)?3(?: 0)?(?: only| or later)?|"
+                                r"(?:gnu )?lesser general public license(?: (?:version |v ?)3(?: 0)?)?"),
     "lppl-1.3c": ("latex", r"latex project public license(?: (?:version )?1 3c?)?"),
     "mit": ("mit license|expat license", r"mit license|expat license"),
     "mpl-1.1": ("mozilla", r"mozilla public license (?:version |v ?)?1 1"),
@@ -73,7 +85,23 @@ LICENSES = {
     "zlib": ("zlib", r"zlib(?: libpng)? license"),
 }
 
-# Forms of a statement, strongest first, with the score each earns.
+# Short names that say nothing on their own, only where a license is named.
+SHORT_NAMES = {
+    "apache": ("apache", "apache"),
+    "apache-2.0": ("apache", r"apache ?v?2(?: 0)?"),
+    "bsd": ("bsd", "bsd"),
+    "bsl-1.0": ("boost", "boost"),
+    "cc-by": ("cc by", "cc by"),
+    "cc-by-sa": ("cc by sa", "cc by sa"),
+    "isc": ("isc", "isc"),
+    "mit": ("mit", "mit"),
+    "mpl-1.1": ("mpl", "mpl ?v?1 1"),
+    "mpl-2.0": ("mpl", "mpl(?: ?v?2(?: 0)?)?"),
+    "epl-2.0": ("epl", "epl(?: ?v?2(?: 0)?)?"),
+    "zlib": ("zlib", "zlib"),
+}
+
+# Forms of a statement, strongest first, with the score each earns; the last is the bare name.
 FORMS = (
     (1.0, r"spdx license identifier {identifier}"),
     (0.95, r"(?:licensed|released|distributed|published|available|provided|shared) under (?:the |a )?"
@@ -86,23 +114,26 @@ BASE_SCORE = 0.6
 
 
 class Signature(NamedTuple):
-    """One rule: its label, the keywords that gate it, its rank and score, and its expression."""
+    """One rule: its label, the keywords that gate it, its priority (0 first) and score, and its expression."""
 
     label: str
     keywords: frozenset[bytes]
-    rank: int
+    priority: int
     score: float
     pattern: re.Pattern
 
 
 def _signatures() -> list[Signature]:
     found = []
+    names = [*LICENSES.items(), *SHORT_NAMES.items()]
     for rank, (score, form) in enumerate(FORMS):
-        for label, (keywords, name) in LICENSES.items():
+        for label, (keywords, name) in names[:len(LICENSES)] if rank in (0, len(FORMS) - 1) else names:
             identifier = re.sub("[^a-z0-9]+", " ", label) + "(?: only| or later)?"
             words = form.replace("{identifier}", identifier).replace("{name}", name)
             gate = frozenset(("spdx" if "{identifier}" in form else keywords).encode().split(b"|"))
-            found.append(Signature(label, gate, rank, score, re.compile(rf"(?<= )(?:{words})(?= )".encode())))
+            versioned = any(c.isdigit() for c in label)
+            found.append(Signature(label, gate, 2 * rank + (not versioned), score,
+                                   re.compile(rf"(?<= )(?:{words})(?= )".encode())))
     return found
 
 
@@ -118,14 +149,13 @@ def detections(text: bytes, keywords: set[bytes]) -> list[tuple[int, int, str, f
     found = []
     for rule in SIGNATURES:
         if not rule.keywords.isdisjoint(keywords):
-            found += [(rule.rank, m.start(), m.end(), rule.label, rule.score) for m in rule.pattern.finditer(text)]
-    found.sort(key=lambda d: (d[1], -d[2], d[0]))
-    kept: list[tuple[int, int, str, float]] = []
-    reach = -1
-    for _, start, end, label, score in found:  # by start, longest first: only the furthest end so far can hold it
-        if end > reach:
-            kept.append((start, end, label, score))
-            reach = end
+            found += [(rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.score)
+                      for m in rule.pattern.finditer(text)]
+    kept: list[tuple[int, int, str, float]] = []  # by start; none overlaps another
+    for _, _, start, end, label, score in sorted(found):
+        place = bisect_left(kept, (start,))
+        if (place == 0 or kept[place - 1][1] <= start) and (place == len(kept) or end <= kept[place][0]):
+            kept.insert(place, (start, end, label, score))
     return kept
 
 

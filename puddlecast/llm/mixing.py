@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     0 for a null text), ``source_size``, ``target`` (its source's, in words)
     and ``copies``.  No document is taken more than ``most_repeats`` times,
     rounded up.  Null sources are one source, null ids are ids like others,
-    and repeated rows are sampled one by one.  An empty table gives an empty
+    and repeated rows are sampled one by one.  A source without any words gives
+    nothing.  An empty table gives an empty
     result.  The same rows and seed give the same mix.
     """
     size: Column = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long")
@@ -68,7 +69,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     begins = (named.groupBy("source_no", "size").agg(F.count("*").alias("rows"))
               .withColumn("begin", F.coalesce(F.sum("rows").over(smaller), F.lit(0))).drop("rows"))
     placed = add_positions(named, ["source_no", "size"], ["doc_id"], "place").join(begins, ["source_no", "size"])
-    expected = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     reached = lambda documents: F.floor(offset + expected * documents)
     place = F.col("begin") + F.col("place")
@@ -87,8 +88,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     plan = (plan_mix(docs, id_col, text_col, source_col, **settings)
             .groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")).where("copies > 0")
             .select(F.struct("doc_id", "source", "size").alias("_taken"), F.col("copies").alias("_copies")))
-    keyed = docs.withColumn("_key", F.struct(docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
-                                             size.alias("size")))
-    return (keyed.join(plan, F.col("_key").eqNullSafe(F.col("_taken")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*(keyed[c] for c in docs.columns)))
+    # The rows stay apart from the key, so their columns may have any names.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+                        F.struct(docs[id_col].alias("doc_id"), docs[source_col].alias("source"), size.alias("size")).alias("key"))
+    return (keyed.join(plan, F.col("key").eqNullSafe(F.col("_taken")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("row.*"))
