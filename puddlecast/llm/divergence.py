@@ -27,7 +27,7 @@ from .storage import stored
 from .terms import BETWEEN_LETTERS, term_slices
 
 # Texts whose words are summed up together before they are shuffled.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 4 << 20
 # Counts that are encoded together, and how many sources decide the order of their words.
 CHUNK_COUNTS = 1 << 18
 ORDERING_SOURCES = 16
