@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import urllib.request
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -36,11 +37,20 @@ class FetchedReadings(NamedTuple):
 
 
 def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The chunks of :func:`date_chunks`; a one-day chunk that still reaches the limit is an error."""
+    checked = F.when(F.col("too_big"), F.raise_error(F.concat(
+        F.lit("a one-day chunk of "), F.col("measure_id"),
+        F.lit(" still reaches the item limit")))).otherwise(F.lit(True))
+    return date_chunks(measures, start, end, limit).where(checked).drop("too_big")
+
+
+def date_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Per rainfall measure: consecutive date chunks from ``start`` to ``end`` (inclusive).
 
-    An end before the start gives no chunks.  A chunk of c days holds c * 86400 / period_s items; c is the largest whole
-    number with that below ``limit`` (at least 1).  A one-day chunk that still
-    reaches the limit fails, since the service would cut it.
+    An end before the start gives no chunks.  A chunk of c days holds
+    c * 86400 / period_s items; c is the largest whole number with that below
+    ``limit`` (at least 1).  ``too_big`` marks one-day chunks that still reach the
+    limit, which the service would cut.
     """
     rain = measures.where(F.col("parameter") == "rainfall")
     period = F.col("period_s").cast("bigint")
@@ -57,12 +67,9 @@ def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFA
               .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))))
     chunk_start = F.date_add(s, (F.col("i") * F.col("c")).cast("int"))
     chunk_end = F.least(F.date_add(chunk_start, (F.col("c") - 1).cast("int")), e)
-    checked = F.when(too_big, F.raise_error(F.concat(
-        F.lit("a one-day chunk of "), F.col("measure_id"),
-        F.lit(" still reaches the item limit")))).otherwise(F.lit(True))
-    return (chunks.where(checked)
+    return (chunks.withColumn("too_big", too_big)
             .select("measure_id", (F.col("i") + 1).cast("int").alias("chunk_no"),
-                    chunk_start.alias("chunk_start"), chunk_end.alias("chunk_end")))
+                    chunk_start.alias("chunk_start"), chunk_end.alias("chunk_end"), "too_big"))
 
 
 def http_fetch(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
@@ -104,7 +111,8 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
     Each station's listing names its measures; those that ``measures`` knows as
     rainfall are requested chunk by chunk.  A request fails on an error status,
     an unreadable body, or a page of ``limit`` items or more, which the service
-    has cut; a failed request never stops the others.  Answers, readings, failed
+    has cut, and is not sent if one day of its measure reaches the limit; a failed
+    request never stops the others.  Answers, readings, failed
     requests and stations without a listed measure are written as tables under
     ``root``, a new folder, so no request is sent again when they are read.
     """
@@ -121,10 +129,11 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
               .select("station_id", RS.field(F.col("item"), "$['@id']").alias("measure_id")).distinct()
               .join(measures.where(F.col("parameter") == "rainfall").select("measure_id"), "measure_id", "left_semi"))
 
-    chunks = backfill_chunks(measures, start, end, limit).select("measure_id", "chunk_start", "chunk_end")
-    requests = listed.join(chunks, "measure_id").select(
-        "station_id", "measure_id", "chunk_start",
+    chunks = date_chunks(measures, start, end, limit).select("measure_id", "chunk_start", "chunk_end", "too_big")
+    needed = listed.join(chunks, "measure_id").select(
+        "station_id", "measure_id", "chunk_start", "too_big",
         readings_url(F.col("measure_id"), F.col("chunk_start"), F.col("chunk_end"), F.lit(limit)).alias("url"))
+    requests = needed.where(~F.col("too_big")).drop("too_big")
     pages = RS.with_body_check(written(answer(requests), "pages")).withColumn(
         "reason", F.coalesce("reason", F.when(F.size(RS.body_items()) >= limit, F.lit("cut_at_limit"))))
     items = (pages.where(F.col("reason").isNull())
@@ -136,6 +145,8 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
     why = F.when(F.col("http_status").isNull(), F.lit("no_answer")).otherwise(F.col("reason")).alias("reason")
     failed = [t.where(F.col("reason").isNotNull()).select("station_id", "url", "http_status", why)
               for t in (listings, pages)]
-    return FetchedReadings(written(readings, "readings"), written(failed[0].union(failed[1]), "failed"),
+    failed.append(needed.where("too_big").select("station_id", "url", F.lit(None).cast("int").alias("http_status"),
+                                                 F.lit("day_over_limit").alias("reason")))
+    return FetchedReadings(written(readings, "readings"), written(reduce(DataFrame.union, failed), "failed"),
                            written(stations.select("station_id").join(listed, "station_id", "left_anti"),
                                    "without_measures"))

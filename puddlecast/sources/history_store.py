@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,12 +222,18 @@ def shortest_double_text(c: F.Column) -> F.Column:
     return F.when(c.isNull(), F.lit("")).otherwise(c.cast("string"))
 
 
-def export_csv(history: DataFrame, path: str) -> str:
-    """Write the history as CSV with a header, one folder per month.
+EXPORT_SCHEMA = "path string, exported_at string"
 
-    The export is written to a fresh folder and is complete when its
-    ``_SUCCESS`` marker exists; readers bind columns by header name.
+
+def export_csv(history: DataFrame, root: str) -> str:
+    """Write the history as CSV with a header, one folder per month, and publish it; returns its folder.
+
+    Each export has a folder of its own under ``root``.  It becomes the newest
+    one by a record in the list of exports, which is written once all its files
+    are complete, so readers never see part of an export.
     """
+    spark = history.sparkSession
+    path = f"{root.rstrip('/')}/exports/{uuid.uuid4().hex}"
     out = history.select(
         "station_id",
         F.date_format("date", "yyyy-MM-dd").alias("date"),
@@ -237,12 +244,26 @@ def export_csv(history: DataFrame, path: str) -> str:
      .option("header", True).option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    record = spark.createDataFrame([(path, datetime.now(timezone.utc).isoformat())], EXPORT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
     return path
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back by header name: columns are text, cast after selection."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+def newest_export(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete export under ``root``."""
+    try:
+        published = spark.read.schema(EXPORT_SCHEMA).json(f"{root.rstrip('/')}/published")
+        newest = published.agg(F.max_by("path", "exported_at")).first()[0]
+    except AnalysisException:
+        newest = None
+    if newest is None:
+        raise FileNotFoundError(f"no export has been published at {root}")
+    return newest
+
+
+def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest export back by header name: columns are text, cast after selection."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(newest_export(spark, root))
     v = F.col("rainfall_mm")
     return raw.select(
         "station_id",

@@ -52,7 +52,7 @@ LANDED_SCHEMA = ", ".join(
 
 SOURCE_COLUMNS = ("src_pulled_at", "src_run_id")
 
-# Batches between compactions of the run index into one file.
+# Batches between compactions of the run index into a few sorted files.
 COMPACT_EVERY = 64
 
 
@@ -89,13 +89,11 @@ class RefreshStream:
         self.run_index = HS.HistoryStore(spark, f"{self.root}/state/run_index")
 
     # ---- state
-    def _read_state(self, name: str, held: DataFrame) -> DataFrame:
-        """State rows of the runs and batches in ``held`` (``run_id``, ``batch_id``).
-
-        Batches are partitions of the state table, so the join also prunes
-        the folders that are read.
-        """
-        return self.spark.read.parquet(f"{self.root}/state/{name}").join(held, ["run_id", "batch_id"], "left_semi")
+    def _read_state(self, name: str, runs: DataFrame, batches: list[int]) -> DataFrame:
+        """State rows of these runs, from the folders of these batches alone."""
+        base = f"{self.root}/state/{name}"
+        state = self.spark.read.option("basePath", base).parquet(*(f"{base}/batch_id={b}" for b in batches))
+        return state.join(runs, "run_id", "left_semi")
 
     def _write_state(self, df: DataFrame, name: str, batch_id: int, by_run: bool = False) -> None:
         df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -108,22 +106,19 @@ class RefreshStream:
     def _run_index(self, upto: int) -> DataFrame:
         """``(run_id, batch_id)`` for every batch up to ``upto``.
 
-        The newest compacted index covering at most ``upto`` is one file; the
-        batches after it are read by path, so the listing stays short.
+        The newest compacted index covering at most ``upto`` is a few sorted files;
+        the batches after it are read by path, so the listing stays short.
         """
         base = f"{self.root}/state/runs"
         rec = self.run_index.latest(before=upto + 1)
-        if rec is None:
-            return (self.spark.read.parquet(base).where(F.col("batch_id") <= upto)
-                    .select("run_id", "batch_id"))
-        compacted = self.spark.read.parquet(rec.path).select("run_id", "batch_id")
-        since = range(int(rec.version) + 1, upto + 1)
+        compacted = None if rec is None else self.spark.read.parquet(rec.path).select("run_id", "batch_id")
+        since = range(0 if rec is None else int(rec.version) + 1, upto + 1)
         if not since:
             return compacted
         recent = (self.spark.read.option("basePath", base)
                   .parquet(*[f"{base}/batch_id={b}" for b in since])
                   .select("run_id", "batch_id"))
-        return compacted.unionByName(recent)
+        return recent if compacted is None else compacted.unionByName(recent)
 
     def _compact_run_index(self, batch_id: int) -> None:
         """Every ``compact_every`` batches, write the run index up to here as files sorted by run."""
@@ -158,9 +153,10 @@ class RefreshStream:
         # read below is limited to this batch's runs and to the batches that
         # hold state for them.
         runs = pulls.select("run_id").distinct()
-        held = self._run_index(batch_id).join(runs, "run_id", "left_semi").distinct()
+        held = [r[0] for r in self._run_index(batch_id).join(runs, "run_id", "left_semi")
+                .select("batch_id").distinct().collect()]
         requests = self.requests.join(runs, "run_id", "left_semi")
-        landed = (self._read_state("pulls", held)
+        landed = (self._read_state("pulls", runs, held)
                   .groupBy("pull_id").agg(F.min("batch_id").alias("first_batch")))
         plan = requests.join(landed, "pull_id", "left")
         units = (plan.groupBy("run_id", "station_id")
@@ -171,9 +167,9 @@ class RefreshStream:
                         & (F.col("done_batch") == batch_id))
                  .select("run_id", "station_id"))
         done_pulls = requests.join(units, ["run_id", "station_id"], "left_semi").select("pull_id")
-        unit_pulls = (self._read_state("pulls", held).join(done_pulls, "pull_id", "left_semi")
+        unit_pulls = (self._read_state("pulls", runs, held).join(done_pulls, "pull_id", "left_semi")
                       .dropDuplicates(["pull_id"]).drop("batch_id"))
-        day_stats = (self._read_state("days", held).join(done_pulls, "pull_id", "left_semi")
+        day_stats = (self._read_state("days", runs, held).join(done_pulls, "pull_id", "left_semi")
                      .dropDuplicates(["pull_id", "measure_id", "day", "bad_text"]).drop("batch_id", "run_id"))
         self._write_state(D.unit_totals(unit_pulls, day_stats), "totals", batch_id)
         totals = self._batch_state("totals", batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from puddlecast.sources import history_store as HS
@@ -91,3 +92,19 @@ def test_incremental_refresh_equals_a_whole_refresh(spark, sf001, tmp_path):
     assert set(after) >= set(before)
     kept = {m for m in before if after[m] == before[m]}
     assert kept and not (kept & touched)
+
+
+def test_readers_see_an_export_only_once_it_is_complete(spark, tmp_path):
+    root, day = f"{tmp_path}/export", date(2025, 10, 1)
+    with pytest.raises(FileNotFoundError):
+        HS.read_csv_export(spark, root)
+    first = [("a", day, 1.0000000000000002), ("b", day, None)]
+    HS.export_csv(spark.createDataFrame(first, SCHEMA), root)
+    # The second export stops while its files are being written: one of its rows fails.
+    failing = spark.createDataFrame([("a", day, 5.0), ("c", day, 6.0)], SCHEMA).withColumn(
+        "rainfall_mm", F.when(F.col("station_id") == "c", F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("rainfall_mm")))
+    with pytest.raises(Exception, match="stopped"):
+        HS.export_csv(failing, root)
+    assert rows_of(HS.read_csv_export(spark, root)) == first
+    HS.export_csv(spark.createDataFrame([("a", day, 7.5)], SCHEMA), root)
+    assert rows_of(HS.read_csv_export(spark, root)) == [("a", day, 7.5)]

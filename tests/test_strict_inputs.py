@@ -52,7 +52,7 @@ def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
         HS.export_csv(history, f"{tmp_path}/export")
     finally:
         spark.conf.set(name, before)
-    files = list((tmp_path / "export").glob("month=2025-01/part-*.csv"))
+    files = list((tmp_path / "export").glob("exports/*/month=2025-01/part-*.csv"))
     assert len(files) > 1 and HS.read_csv_export(spark, f"{tmp_path}/export").count() == 200_000
 
 
@@ -162,6 +162,17 @@ def test_readings_are_fetched_from_listing_to_items_over_several_tasks(spark, tm
     assert pages.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_measure_too_frequent_for_its_limit_fails_alone(spark, tmp_path):
+    measures = spark.createDataFrame([("m", "rainfall", 900), ("fast", "rainfall", 1)],
+                                     "measure_id string, parameter string, period_s int")
+    listing = '{"items": [{"@id": "m"}, {"@id": "fast"}]}'
+    fetch = lambda url: (200, listing if "stations" in url else '{"items": [{"dateTime": "t", "value": 1}]}')
+    got = GS.fetch_readings(spark.createDataFrame([("a",)], "station_id string"), measures, GS.over_http(fetch, tasks=2),
+                            f"{tmp_path}/out", "2025-01-01", "2025-01-01", limit=97)
+    assert [r.measure_id for r in got.readings.collect()] == ["m"]
+    assert [(r.station_id, r.reason, r.http_status) for r in got.failed.collect()] == [("a", "day_over_limit", None)]
+
+
 def test_the_refresh_log_follows_request_order(spark):
     day, nan = date(2025, 1, 1), float("nan")
     stored = spark.createDataFrame([("s", day, 1.0), ("n", day, None)], "station_id string, date date, rainfall_mm double")
