@@ -73,6 +73,20 @@ def latest_features(recent: DataFrame, sizes=WINDOW_SIZES) -> DataFrame:
             .select("station_id", "_n.*"))
 
 
+def dry_days_ahead(recent: DataFrame, days: int, sizes=WINDOW_SIZES) -> DataFrame:
+    """The features of each station's newest day, and of 1 to ``days`` days after it if none has rain.
+
+    ``recent`` is as for :func:`latest_features`, with ``rank``.  Returns
+    ``station_id``, ``date``, the newest day, ``ahead`` and the features.
+    """
+    ahead = F.when(F.col("rank") == 1, F.sequence(F.lit(0), F.lit(days))).otherwise(F.array(F.lit(0)))
+    rows = recent.select("station_id", "rank", F.col("date").alias("newest"), "rainfall_mm", F.explode(ahead).alias("ahead"))
+    rows = rows.select("station_id", "rank", "newest", "ahead", F.date_add("newest", F.col("ahead")).alias("date"),
+                       F.when(F.col("ahead") == 0, F.col("rainfall_mm")).otherwise(F.lit(0.0)).alias("rainfall_mm"))
+    return (add_rolling_features(rows, sizes).where(F.col("rank") == 1)
+            .select("station_id", F.col("newest").alias("date"), "ahead", *[feature_name(n) for n in sizes]))
+
+
 def recent_bars(recent: DataFrame) -> DataFrame:
     """Scale each recent day as a percentage of the wettest of them.
 

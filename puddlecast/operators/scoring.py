@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puddlecast.functions.labels import code_to_label
+from puddlecast.functions.labels import CODES, code_to_label
 from puddlecast.operators.features import FEATURES
 
 INTERCEPT = "intercept"
@@ -109,3 +109,18 @@ def score(features: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``prediction`` and ``prediction_label`` to feature rows."""
     return (features.withColumn("prediction", predicted_class(model))
             .withColumn("prediction_label", code_to_label(F.col("prediction"))))
+
+
+def drying_outlook(ahead: DataFrame, model: LinearModel) -> DataFrame:
+    """Per station, after how many days without rain the model first calls the track dry.
+
+    ``ahead`` has the features of the newest day (``ahead`` 0) and of dry days
+    after it.  A null or NaN feature gives no class for its day.  ``dry_after`` and
+    ``dry_on`` are null if no day is dry.
+    """
+    known = ahead.withColumns({f: F.nanvl(F.col(f), F.lit(None).cast("double")) for f in model.features})
+    scored = known.withColumn("prediction", predicted_class(model))
+    return (scored.groupBy("station_id", "date")
+            .agg(F.max(F.when(F.col("ahead") == 0, F.col("prediction"))).alias("prediction"),
+                 F.min(F.when(F.col("prediction") == CODES["Dry"], F.col("ahead"))).alias("dry_after"))
+            .select("*", F.date_add("date", F.col("dry_after")).alias("dry_on")))

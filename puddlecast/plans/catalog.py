@@ -17,10 +17,12 @@ from puddlecast.operators import features as FT
 from puddlecast.operators import history as H
 from puddlecast.operators import known as K
 from puddlecast.operators import model as M
+from puddlecast.operators import neighbours as NB
 from puddlecast.operators import observations as O
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.operators import selection as SE
 from puddlecast.operators import summaries as SM
 from puddlecast.operators import validation as V
 from puddlecast.operators import versions as VR
@@ -92,6 +94,13 @@ def period_rain_quantiles(spark: SparkSession, data_dir: str, path: str | None =
     return SM.span_quantiles(spark.read.parquet(path))
 
 
+def compare_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily rain against its nearest neighbours', so that blocked gauges stand out."""
+    history = load_history(spark, data_dir)
+    stations = checkpointed(NB.located(Tables(spark, data_dir).gauge_stations, history))
+    return NB.compare_neighbours(history, checkpointed(NB.nearest(stations)))
+
+
 # ---------------------------------------------------------------- scoring
 
 def fixed_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> S.LinearModel:
@@ -523,6 +532,15 @@ def predict_current_condition(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("station_id", "date", "prediction", "prediction_label", *FEATURE_COLUMNS))
 
 
+def drying_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station's track is next dry if no more rain falls, by the saved trained classifier."""
+    path = scratch_path(spark, "model")
+    trained_model(spark, data_dir, model_path=path)
+    longest = max(FT.WINDOW_SIZES)
+    ahead = FT.dry_days_ahead(_newest(spark, data_dir, longest), longest)
+    return S.drying_outlook(ahead, M.load(spark, path).linear)
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows where the saved-and-loaded model scores differently (none expected)."""
     path = scratch_path(spark, "model")
@@ -546,6 +564,11 @@ def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.forward_validation(checkpointed(training_set(spark, data_dir)))
 
 
+def choose_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How well each choice of features predicts unseen months; the best one's model is saved at ``model_path``."""
+    return J.choose_features(spark, training_set(spark, data_dir), model_path or scratch_path(spark, "model"))
+
+
 # ---------------------------------------------------------------- what was known when
 
 def _known_spans(spark: SparkSession, data_dir: str, by_day: bool) -> DataFrame:
@@ -655,3 +678,15 @@ def fetch_landed_service(spark: SparkSession, data_dir: str, start: str = "2025-
     t = Tables(spark, data_dir)
     return GS.fetch_readings(t.gauge_stations, t.gauge_measures, GS.from_pages(t.service_pages),
                              root or scratch_path(spark, "fetched"), start, end, limit).readings
+
+
+def catch_up_history(spark: SparkSession, data_dir: str, start: str = "2025-12-14", end: str = "2025-12-31",
+                     limit: int = 10000, root: str | None = None) -> DataFrame:
+    """The stored history with its missing days fetched from the gauge service, published as a version."""
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "catch-up")
+    done = GS.catch_up(t.gauge_stations, t.gauge_measures, load_history(spark, data_dir), GS.from_pages(t.service_pages),
+                       f"{root}/fetch", start, end, limit)
+    store = HS.HistoryStore(spark, f"{root}/history")
+    version = store.write(done.history, note=f"caught up from {start} to {end}", extra_columns=("fetched",))
+    return store.read(version).select("station_id", F.to_date("date").alias("date"), "rainfall_mm", "fetched")

@@ -20,6 +20,8 @@ from puddlecast.operators import model as M
 from puddlecast.operators import pulls as PL
 from puddlecast.operators import report as R
 from puddlecast.operators import scoring as S
+from puddlecast.operators import selection as SE
+from puddlecast.operators import validation as V
 from puddlecast.operators import versions as VR
 from puddlecast.session import checkpointed
 from puddlecast.sources import history_store as HS
@@ -133,6 +135,20 @@ def train(spark: SparkSession, training_rows: DataFrame, model_path: str,
     return trained
 
 
+def choose_features(spark: SparkSession, training_rows: DataFrame, model_path: str) -> DataFrame:
+    """Judge every choice of features on unseen months, then fit the best one on all rows and save it.
+
+    Returns ``features``, ``test_rows``, ``log_loss`` and ``chosen`` per choice.  If
+    no month can be judged, none is chosen and no model is saved.
+    """
+    rows = checkpointed(V.with_month(training_rows))
+    scores = SE.feature_scores(rows)
+    for names, _, _, chosen in scores:
+        if chosen:
+            train(spark, rows, model_path, names.split(","))
+    return spark.createDataFrame(scores, "features string, test_rows bigint, log_loss double, chosen boolean")
+
+
 def predict_current(spark: SparkSession, recent: DataFrame, model_path: str) -> DataFrame:
     """Score each station's newest day with the saved model; fail without history."""
     if recent.isEmpty():

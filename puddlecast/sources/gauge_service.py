@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from puddlecast.functions import parse as P
 from puddlecast.operators.diagnostics import listing_url, readings_url
 from puddlecast.sources import responses as RS
 
@@ -32,10 +33,15 @@ Answer = Callable[[DataFrame], DataFrame]
 
 class FetchedReadings(NamedTuple):
     readings: DataFrame  # station_id, measure_id, chunk_start, date_time, value_mm
-    failed: DataFrame  # station_id, url, http_status, reason
+    failed: DataFrame  # station_id, url, http_status, reason; chunk_start and chunk_end, null for listings
     without_measures: DataFrame  # station_id
 
 
+class CaughtUp(NamedTuple):
+    history: DataFrame  # station_id, date, rainfall_mm, fetched
+    fetch: FetchedReadings
+
+
 def backfill_chunks(measures: DataFrame, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The chunks of :func:`date_chunks`; a one-day chunk that still reaches the limit is an error."""
     checked = F.when(F.col("too_big"), F.raise_error(F.concat(
@@ -105,7 +111,8 @@ def from_pages(pages: DataFrame) -> Answer:
 
 
 def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, root: str,
-                   start: str, end: str, limit: int = DEFAULT_LIMIT) -> FetchedReadings:
+                   start: str, end: str, limit: int = DEFAULT_LIMIT, missing: DataFrame | None = None,
+                   strict_times: bool = False) -> FetchedReadings:
     """Fetch the rainfall readings of all stations from ``start`` to ``end`` (inclusive).
 
     Each station's listing names its measures; those that ``measures`` knows as
@@ -115,6 +122,10 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
     request never stops the others.  Answers, readings, failed
     requests and stations without a listed measure are written as tables under
     ``root``, a new folder, so no request is sent again when they are read.
+
+    With ``missing`` (``station_id`` and an array of ``days``) only chunks that hold
+    one of the station's days are requested.  With ``strict_times`` a page that
+    holds a malformed time fails too.
     """
     spark = stations.sparkSession
 
@@ -130,12 +141,19 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
               .join(measures.where(F.col("parameter") == "rainfall").select("measure_id"), "measure_id", "left_semi"))
 
     chunks = date_chunks(measures, start, end, limit).select("measure_id", "chunk_start", "chunk_end", "too_big")
-    needed = listed.join(chunks, "measure_id").select(
-        "station_id", "measure_id", "chunk_start", "too_big",
+    wanted = listed.join(chunks, "measure_id")
+    if missing is not None:
+        in_chunk = lambda day: day.between(F.col("chunk_start"), F.col("chunk_end"))
+        wanted = wanted.join(missing, "station_id").where(F.exists("days", in_chunk))
+    needed = wanted.select(
+        "station_id", "measure_id", "chunk_start", "chunk_end", "too_big",
         readings_url(F.col("measure_id"), F.col("chunk_start"), F.col("chunk_end"), F.lit(limit)).alias("url"))
     requests = needed.where(~F.col("too_big")).drop("too_big")
+    malformed = F.lit(strict_times) & F.exists(
+        RS.body_items(), lambda item: P.is_malformed_instant(RS.field(item, "$.dateTime")))
     pages = RS.with_body_check(written(answer(requests), "pages")).withColumn(
-        "reason", F.coalesce("reason", F.when(F.size(RS.body_items()) >= limit, F.lit("cut_at_limit"))))
+        "reason", F.coalesce("reason", F.when(F.size(RS.body_items()) >= limit, F.lit("cut_at_limit"))
+                             .when(malformed, F.lit("malformed_time"))))
     items = (pages.where(F.col("reason").isNull())
              .select("station_id", "measure_id", "chunk_start", F.explode(RS.body_items()).alias("item")))
     readings = items.select(
@@ -143,10 +161,44 @@ def fetch_readings(stations: DataFrame, measures: DataFrame, answer: Answer, roo
         RS.json_number(F.try_variant_get("item", "$.value", "variant"))[0].alias("value_mm"))
 
     why = F.when(F.col("http_status").isNull(), F.lit("no_answer")).otherwise(F.col("reason")).alias("reason")
-    failed = [t.where(F.col("reason").isNotNull()).select("station_id", "url", "http_status", why)
-              for t in (listings, pages)]
+    no_day = F.lit(None).cast("date")
+    failed = [t.where(F.col("reason").isNotNull()).select("station_id", "url", "http_status", why, "chunk_start", "chunk_end")
+              for t in (listings.withColumns({"chunk_start": no_day, "chunk_end": no_day}), pages)]
     failed.append(needed.where("too_big").select("station_id", "url", F.lit(None).cast("int").alias("http_status"),
-                                                 F.lit("day_over_limit").alias("reason")))
+                                                 F.lit("day_over_limit").alias("reason"), "chunk_start", "chunk_end"))
     return FetchedReadings(written(readings, "readings"), written(reduce(DataFrame.union, failed), "failed"),
                            written(stations.select("station_id").join(listed, "station_id", "left_anti"),
                                    "without_measures"))
+
+
+def catch_up(stations: DataFrame, measures: DataFrame, history: DataFrame, answer: Answer, root: str,
+             start: str, end: str, limit: int = DEFAULT_LIMIT) -> CaughtUp:
+    """The stored history with the days that it lacks from ``start`` to ``end``, fetched from the service.
+
+    Only chunks that hold a missing day are requested.  A missing day is added if
+    every listed measure of its station answered for it and one reading has a
+    value; its total adds up all measures.  Otherwise it stays missing, and the
+    failed requests say why.  Stored days keep their values.  ``root`` is a new
+    folder for what was asked and answered.
+    """
+    spark = stations.sparkSession
+    every_day = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    held = (history.where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+            .groupBy("station_id").agg(F.collect_set("date").alias("held")))
+    (stations.select("station_id").join(held, "station_id", "left")
+     .select("station_id", F.array_except(every_day, F.coalesce("held", F.array().cast("array<date>"))).alias("days"))
+     .where(F.size("days") > 0).write.parquet(f"{root}/missing"))
+    missing = spark.read.schema("station_id string, days array<date>").parquet(f"{root}/missing")
+    got = fetch_readings(missing.select("station_id"), measures, answer, root, start, end, limit, missing, strict_times=True)
+
+    day = F.to_date(P.parse_instant(F.col("date_time")))
+    chunks = date_chunks(measures, start, end, limit).select("measure_id", "chunk_start", "chunk_end")
+    totals = (got.readings.withColumn("date", day).where("value_mm is not null")
+              .groupBy("station_id", "measure_id", "chunk_start", "date").agg(F.sum("value_mm").alias("mm"))
+              .join(chunks, ["measure_id", "chunk_start"]).where("date between chunk_start and chunk_end")
+              .groupBy("station_id", "date").agg(F.sum("mm").alias("rainfall_mm")))
+    unanswered = (got.failed.where(F.col("chunk_start").isNotNull())
+                  .select("station_id", F.explode(F.sequence("chunk_start", "chunk_end")).alias("date")))
+    fetched = (totals.join(missing.select("station_id", F.explode("days").alias("date")), ["station_id", "date"], "left_semi")
+               .join(unanswered, ["station_id", "date"], "left_anti").withColumn("fetched", F.lit(True)))
+    return CaughtUp(history.select("station_id", "date", "rainfall_mm", F.lit(False).alias("fetched")).unionByName(fetched), got)
