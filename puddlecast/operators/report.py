@@ -8,7 +8,7 @@ display-text form renders them for people.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puddlecast.functions.labels import code_to_label, label_colour, label_description
@@ -43,18 +43,20 @@ def status_report(current: DataFrame, bars: DataFrame) -> DataFrame:
 
 def display_text(report: DataFrame) -> DataFrame:
     """Render a report's numbers as text: one decimal with 'mm', ISO dates, UTC minutes."""
-    def mm(c: str):
-        return F.when(F.col(c).isNotNull(), F.concat(F.format_string("%.1f", F.col(c)), F.lit(" mm")))
+    def shown(form: str, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.format_string(form, value))
+
+    def mm(name: str) -> Column:
+        return shown("%.1f mm", F.col(name)).alias(name)
     bar_text = F.transform("bars", lambda b: F.struct(
         F.date_format(b["date"], "yyyy-MM-dd").alias("date"),
-        F.concat(F.format_string("%.1f", b["rainfall_mm"]), F.lit(" mm")).alias("rainfall"),
-        F.format_string("%.0f%%", b["pct"]).alias("width")))
+        shown("%.1f mm", b["rainfall_mm"]).alias("rainfall"), shown("%.0f%%", b["pct"]).alias("width")))
     utc = F.to_utc_timestamp(F.col("generated_at"), F.current_timezone())
     return report.select(
         "station_id",
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         F.coalesce(F.col("condition"), F.lit("Unknown")).alias("condition"),
         "colour", "description",
-        mm("rain_1d").alias("rain_1d"), mm("rain_3d").alias("rain_3d"), mm("rain_7d").alias("rain_7d"),
+        mm("rain_1d"), mm("rain_3d"), mm("rain_7d"),
         bar_text.alias("bars"),
         F.concat(F.date_format(utc, "yyyy-MM-dd HH:mm"), F.lit(" UTC")).alias("generated"))
