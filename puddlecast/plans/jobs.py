@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,6 +34,7 @@ class RefreshResult:
     rejected: DataFrame  # rejected pulls with their first reason
     version: int
     totals: DataFrame  # the unit daily totals that were applied
+    handled: dict[str, int]  # readings, written_rows, added, updated and rejected_pulls, counted while they were written
 
 
 def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, readings: DataFrame,
@@ -43,7 +44,8 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
     With ``run_id`` only that run is applied; otherwise every run is, the
     newest unit winning each station-day.  Stations whose pulls are rejected
     keep their stored days.  What the refresh added, replaced and rejected is
-    written beside the version.
+    written beside the version.  ``handled`` is counted by the writes themselves,
+    for logs: a task that had to run again may count twice.
 
     With ``stored`` None the base is the store's newest version, and only
     the months the totals touch are read, merged and rewritten; the new
@@ -56,7 +58,8 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
         first, last = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
         readings = (readings.where(F.col("pull_id").between(first, last))
                     .join(pulls.select("pull_id"), "pull_id", "left_semi"))
-    day_stats = checkpointed(PL.pull_day_stats(readings))
+    seen = {name: Observation() for name in ("readings", "merged", "changes", "rejected")}
+    day_stats = checkpointed(PL.pull_day_stats(readings).observe(seen["readings"], F.sum("rows").alias("readings")))
     checks = PL.pull_checks(pulls, day_stats)
     totals = D.unit_totals(pulls, day_stats)
     note = f"refresh run={run_id if run_id is not None else 'all'}"
@@ -69,17 +72,20 @@ def refresh(spark: SparkSession, stored: DataFrame | None, pulls: DataFrame, rea
         months = [r[0] for r in totals.select(month).distinct().collect()]
         stored = H.conform_history(store.read(int(previous.version), months=months)).rows
     merged = H.upsert(stored, totals)
-    version = store.write(merged, note=note, months=months)
+    version = store.write(merged.observe(seen["merged"], F.count("*").alias("written_rows")), note=note, months=months)
     published = H.conform_history(store.read(version)).rows
     changes = H.upsert_changes(stored, D.keep_last_unit(totals))
     if months is not None:
         changes = over_all_months(changes, station_rows(store, int(previous.version)))
     written = {}
+    counts = {"changes": [F.sum("added").alias("added"), F.sum("updated").alias("updated")],
+              "rejected": [F.count("*").alias("rejected_pulls")]}
     for name, report in (("changes", changes), ("rejected", PL.rejected_pulls(checks))):
         path = f"{store.root}/reports/{name}-{version}"
-        report.write.parquet(path)
+        report.observe(seen[name], *counts[name]).write.parquet(path)
         written[name] = stored.sparkSession.read.schema(report.schema).parquet(path)
-    return RefreshResult(published, written["changes"], written["rejected"], version, totals)
+    handled = {name: n or 0 for observed in seen.values() for name, n in observed.get.items()}
+    return RefreshResult(published, written["changes"], written["rejected"], version, totals, handled)
 
 
 def station_rows(store: HS.HistoryStore, version: int) -> DataFrame:

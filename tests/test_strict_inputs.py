@@ -74,6 +74,18 @@ def test_a_refresh_writes_what_it_changed_and_rejected(spark, sf001, tmp_path):
     assert result.rejected.count() == rejected.count()
 
 
+def test_a_refresh_counts_what_it_handles_while_writing(spark, sf001, tmp_path):
+    t, store = Tables(spark, sf001), HS.HistoryStore(spark, str(tmp_path))
+    done = jobs.refresh(spark, catalog.load_history(spark, sf001), t.gauge_pulls, t.gauge_readings, store)
+    stages = catalog.stage_counts(spark, sf001).agg(F.sum("readings"), F.sum("pulls") - F.sum("accepted_pulls")).first()
+    changes = done.changes.agg(F.sum("added"), F.sum("updated")).first()
+    assert done.handled == {"readings": stages[0], "written_rows": done.merged.count(), "added": changes[0],
+                            "updated": changes[1], "rejected_pulls": done.rejected.count()}
+    assert done.handled["rejected_pulls"] >= stages[1]
+    nothing = jobs.refresh(spark, done.merged, t.gauge_pulls.limit(0), t.gauge_readings.limit(0), store)
+    assert nothing.handled == dict.fromkeys(done.handled, 0) | {"written_rows": done.merged.count()}
+
+
 def test_responses_are_written_as_readings_and_quarantine(spark, tmp_path):
     bodies = [(200, '{"items": [{"measure": "m", "dateTime": "t", "value": " 1.5 "}, {"value": [1, 2]}]}'),
               (200, '{"items": []}'), (200, '{"items": 3}'), (200, '{"items": ['), (200, "[1]"), (200, "{}"),
