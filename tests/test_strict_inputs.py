@@ -124,6 +124,14 @@ def test_late_landings_sort_pulls_only_within_an_hour(spark):
     assert sorts and all("hour#" in columns for columns in sorts)
 
 
+def test_late_landings_send_no_pulls_through_the_driver(spark, tmp_path):
+    # Small as a file, so that Spark would take the table for one to broadcast.
+    spark.range(2000).selectExpr("id pull_id", "'m' measure_id", "timestamp_ntz'2024-01-01' pulled_at",
+                                 "timestamp_ntz'2024-01-02' landed_at").write.parquet(f"{tmp_path}/pulls")
+    plan = DG.late_landings(spark.read.parquet(f"{tmp_path}/pulls"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_compacted_run_index_is_several_files_of_run_ranges(spark, tmp_path, monkeypatch):
     requests = spark.createDataFrame([], "pull_id long, run_id long, station_id string")
     stream = RefreshStream(spark, str(tmp_path), requests, spark.range(0), compact_every=1)
