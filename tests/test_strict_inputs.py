@@ -155,6 +155,14 @@ def test_repeated_items_of_a_pull_are_counted(spark):
     assert sorted(map(tuple, DG.duplicate_readings(readings).collect())) == [(1, 1, 2, 1), (2, 1, 1, 0)]
 
 
+def test_station_readings_are_joined_without_sorting_them(spark):
+    readings = spark.range(3).selectExpr("id % 2 pull_id", "'m' measure_id", "'2025-01-01T00:00:00Z' date_time", "'1' value")
+    checks = spark.range(2).selectExpr("id pull_id", "7L run_id", "'s' station_id", "id = 0 accepted")
+    joined = DG.station_readings(None, readings, checks)
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert [(r.run_id, r.station_id, r.value) for r in joined.collect()] == [(7, "s", 1.0)] * 2
+
+
 def test_readings_are_fetched_from_listing_to_items_over_several_tasks(spark, tmp_path):
     # The service's answers are made up for the test.
     def fetch(url):
