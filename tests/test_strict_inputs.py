@@ -155,6 +155,14 @@ def test_repeated_items_of_a_pull_are_counted(spark):
     assert sorted(map(tuple, DG.duplicate_readings(readings).collect())) == [(1, 1, 2, 1), (2, 1, 1, 0)]
 
 
+def test_repeated_items_are_compared_by_as_many_tasks_as_the_readings_need(spark, monkeypatch):
+    monkeypatch.setattr(DG, "READINGS_PER_TASK", 10)
+    readings = spark.range(400).selectExpr("id % 200 pull_id", "'a' reading_uri", "'t' date_time", "string(id) value")
+    found = DG.duplicate_readings(readings)
+    assert found.rdd.getNumPartitions() == 41
+    assert found.where("repeated_items = 1 and extra_rows = 1 and conflicting = 1").count() == 200
+
+
 def test_station_readings_are_joined_without_sorting_them(spark):
     readings = spark.range(3).selectExpr("id % 2 pull_id", "'m' measure_id", "'2025-01-01T00:00:00Z' date_time", "'1' value")
     checks = spark.range(2).selectExpr("id pull_id", "7L run_id", "'s' station_id", "id = 0 accepted")
