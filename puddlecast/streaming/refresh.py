@@ -58,15 +58,11 @@ COMPACT_EVERY = 64
 
 def landed_rows(pulls: DataFrame, readings: DataFrame) -> DataFrame:
     """Pulls and their items in the landing layout (one marker row for empty pulls)."""
-    items = (readings.drop("measure_id").join(pulls, "pull_id")
-             .withColumn("item", F.lit(True)))
-    empty = (pulls.join(readings.select("pull_id").distinct(), "pull_id", "left_anti")
-             .withColumn("date_time", F.lit(None).cast("string"))
-             .withColumn("value", F.lit(None).cast("string"))
-             .withColumn("reading_uri", F.lit(None).cast("string"))
-             .withColumn("item", F.lit(False)))
-    cols = PULL_COLUMNS + ["date_time", "value", "reading_uri", "item"]
-    return items.select(*cols).unionByName(empty.select(*cols))
+    items = readings.drop("measure_id").withColumn("item", F.lit(True))
+    # Each task holds its share of the pulls and lets the readings pass, without sorting them.
+    return (pulls.hint("shuffle_hash").join(items, "pull_id", "left")
+            .withColumn("item", F.coalesce("item", F.lit(False)))
+            .select(*PULL_COLUMNS, "date_time", "value", "reading_uri", "item"))
 
 
 class RefreshStream:
@@ -133,17 +129,11 @@ class RefreshStream:
     # ---- one micro-batch
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        pulls = batch.select(*PULL_COLUMNS).dropDuplicates(["pull_id"])
+        # The batch is read twice: for its pulls, and for its readings.
+        self._write_state(batch.select(*PULL_COLUMNS).dropDuplicates(["pull_id"]), "pulls", batch_id, by_run=True)
+        pulls = self._batch_state("pulls", batch_id)
         readings = batch.where(F.col("item")).select("pull_id", "measure_id", "date_time",
                                                      "value", "reading_uri")
-        self._write_state(pulls, "pulls", batch_id, by_run=True)
         day_stats = PL.pull_day_stats(readings).join(pulls.select("pull_id", "run_id"), "pull_id")
         self._write_state(day_stats, "days", batch_id, by_run=True)
         self._write_state(pulls.select("run_id").distinct().coalesce(1), "runs", batch_id)
